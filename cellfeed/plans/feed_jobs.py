@@ -6,40 +6,21 @@ Each public function takes ``(spark, data_dir)`` where ``data_dir`` holds the ra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from cellfeed.functions.quantiles import median_distinct
 from cellfeed.operators import feed
+from cellfeed.operators import feed_history as history
+from cellfeed.operators.ranking import group_rank
+from cellfeed.plans import feed_sql
 from cellfeed.plans.io import write_parquet
 from cellfeed.session import new_work_dir
 from cellfeed.sources.tables import read_table
 
 # DuckDB statement of every user's timeline, over the raw ``feed_actions`` table: valid calls,
 # posts by highest seq, edges by last call with empty unfollows, two newest posts per author.
-REPLAY_TIMELINES_SQL = """
-WITH valid AS (
-  SELECT seq, lower(trim(action)) AS act, uid, ts, content,
-         list_filter(list_transform(coalesce(targets, []::VARCHAR[]), lambda t: trim(t)),
-                     lambda t: t IS NOT NULL AND t <> '') AS tg
-  FROM feed_actions
-  WHERE uid IS NOT NULL AND lower(trim(action)) IN ('publish', 'follow', 'unfollow')
-    AND NOT (lower(trim(action)) = 'publish' AND content IS NULL)),
-posts AS (
-  SELECT uid AS author, ts, arg_max(content, seq) AS content
-  FROM valid WHERE act = 'publish' GROUP BY uid, ts),
-named AS (
-  SELECT uid AS follower, unnest(tg) AS author, seq, act
-  FROM valid WHERE act IN ('follow', 'unfollow')),
-decided AS (
-  SELECT follower, author, arg_max(act, seq) AS last_act, max(seq) AS last_seq
-  FROM named GROUP BY follower, author),
-wiped AS (
-  SELECT uid AS follower, max(seq) AS wipe_seq
-  FROM valid WHERE act = 'unfollow' AND len(tg) = 0 GROUP BY uid),
-live AS (
-  SELECT d.follower, d.author FROM decided d LEFT JOIN wiped w USING (follower)
-  WHERE d.last_act = 'follow' AND (w.wipe_seq IS NULL OR w.wipe_seq < d.last_seq)),
-recent AS (
-  SELECT *, row_number() OVER (PARTITION BY author ORDER BY ts DESC) AS rn FROM posts)
+REPLAY_TIMELINES_SQL = feed_sql.FEED_STATE + """
 SELECT live.follower, live.author, recent.ts, recent.content
 FROM live JOIN recent ON live.author = recent.author
 WHERE recent.rn <= 2
@@ -61,3 +42,265 @@ def feed_replay_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "feed_actions")
     return replay_timelines_from(spark, raw, new_work_dir(spark, "feed_replay_timelines"))
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_actions")
+
+
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.valid_actions(_raw(spark, data_dir))
+
+
+def median_seq(spark: SparkSession, data_dir: str):
+    """The median of the distinct call seqs of the log, the default cut point."""
+    return median_distinct(_raw(spark, data_dir), "seq")
+
+
+def action_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action log with redelivered copies removed: one row per seq, all columns."""
+    out = new_work_dir(spark, "action_log_dedup")
+    return write_parquet(feed.dedup_actions(_raw(spark, data_dir)), f"{out}/actions")
+
+
+def action_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct call: seq, action, uid, n_targets, reason (null when valid).
+
+    Clean calls and quarantined calls are written as two tables.
+    """
+    out = new_work_dir(spark, "action_log_validate")
+    report = write_parquet(feed.validation_report(_raw(spark, data_dir)), f"{out}/report")
+    write_parquet(report.where(F.col("reason").isNull()), f"{out}/clean")
+    write_parquet(report.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return report
+
+
+def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts: author, ts, content, seq, post_key; same-ms collisions go to the last call."""
+    out = new_work_dir(spark, "feed_publish")
+    result = feed.posts(_valid(spark, data_dir)).select("author", "ts", "content", "seq", "post_key")
+    return write_parquet(result, f"{out}/posts")
+
+
+def _write_both_ways(edges: DataFrame, out: str) -> DataFrame:
+    """Write an edge set clustered by follower (followees) and by author (fans)."""
+    by_follower = write_parquet(edges.repartitionByRange("follower").sortWithinPartitions("follower", "author"),
+                                f"{out}/by_follower")
+    write_parquet(edges.repartitionByRange("author").sortWithinPartitions("author", "follower"),
+                  f"{out}/by_author")
+    return by_follower
+
+
+def feed_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair ever followed with the first follow's seq: follower, author, first_seq."""
+    out = new_work_dir(spark, "feed_follow")
+    return _write_both_ways(feed.follow_edges(_valid(spark, data_dir)), out)
+
+
+def feed_unfollow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live follow graph after every unfollow: follower, author, last_seq."""
+    out = new_work_dir(spark, "feed_unfollow")
+    return _write_both_ways(feed.live_edges(_valid(spark, data_dir)), out)
+
+
+def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbox pointers a follow fills in: the author's two newest posts before the first follow."""
+    return history.backfill(_valid(spark, data_dir))
+
+
+def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox after fanning out the second half of the log's publishes."""
+    out = new_work_dir(spark, "feed_fan_out")
+    cut = median_seq(spark, data_dir)
+    result = history.fan_out(_valid(spark, data_dir), cut)
+    return write_parquet(result.select("follower", "author", "ts", "post_key"), f"{out}/inbox")
+
+
+def feed_purge_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbox of every pair ever followed, less the pairs whose last call unfollows them."""
+    valid = _valid(spark, data_dir)
+    recent = feed.newest_posts(feed.posts(valid)).select("author", "ts", "post_key")
+    inbox = feed.follow_edges(valid).select("follower", "author").join(recent, "author")
+    removed = feed.edge_decisions(valid).where(~F.col("live")).select("follower", "author")
+    return (inbox.join(removed, ["follower", "author"], "left_anti")
+            .select("follower", "author", "ts", "post_key"))
+
+
+def author_posts(post_df: DataFrame, requests: DataFrame, match: str = "exact") -> DataFrame:
+    """All posts of each requested author, oldest first, with a 1-based ``rank``.
+
+    ``match='exact'`` compares authors; ``match='substring'`` keeps posts whose key contains
+    ``<request>_`` anywhere, ignoring case, as a literal (no wildcards).
+    """
+    req = requests.select(F.col("request")).distinct()
+    if match == "exact":
+        hits = req.join(post_df, req["request"] == post_df["author"])
+    elif match == "substring":
+        hits = req.join(post_df, F.lower(post_df["post_key"]).contains(
+            F.lower(F.concat(req["request"], F.lit("_")))))
+    else:
+        raise ValueError(f"unknown match mode {match!r}")
+    hits = hits.select("request", "author", "ts", "content")
+    return group_rank(hits, ["request"], [F.col("ts"), F.col("author")]).select(
+        "request", "author", "ts", "content", "rank")
+
+
+def feed_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of every author anyone follows, oldest first per author (exact match)."""
+    valid = _valid(spark, data_dir)
+    requests = feed.follow_edges(valid).select(F.col("author").alias("request"))
+    return author_posts(feed.posts(valid), requests, "exact")
+
+
+def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's timeline read from the stored inbox: pointers resolved to post text,
+    ordered by author then newest first, as ``pos``."""
+    valid = _valid(spark, data_dir)
+    stored = apply_action_batch(valid, None)
+    return resolve_timeline(stored["inbox"], stored["posts"])
+
+
+def resolve_timeline(inbox: DataFrame, post_df: DataFrame) -> DataFrame:
+    """Join inbox pointers to posts by key; dangling pointers give nothing."""
+    resolved = inbox.join(post_df.select("post_key", "content"), "post_key")
+    w = Window.partitionBy("follower").orderBy("author", F.col("ts").desc())
+    return (resolved.withColumn("pos", F.row_number().over(w))
+            .select("follower", "author", "ts", "content", "pos"))
+
+
+def apply_action_batch(valid: DataFrame, cut) -> dict[str, DataFrame]:
+    """Stored posts, edge decisions and inbox after applying calls with seq > cut to the
+    state built from calls with seq <= cut (``cut=None``: everything is the batch).
+
+    Posts merge by highest seq per (author, ts); edge decisions merge by highest seq per
+    pair and per follower for empty unfollows; the inbox is recomputed from the merged state.
+    """
+    if cut is None:
+        prior = valid.limit(0)
+        batch = valid
+    else:
+        prior = valid.where(F.col("seq") <= F.lit(cut))
+        batch = valid.where(F.col("seq") > F.lit(cut))
+    stored_posts = feed.posts(prior)
+    batch_posts = feed.posts(batch)
+    merged_posts = (stored_posts.unionByName(batch_posts)
+                    .groupBy("author", "ts")
+                    .agg(F.max_by("content", "seq").alias("content"), F.max("seq").alias("seq"))
+                    .withColumn("post_key", feed.post_key(F.col("author"), F.col("ts"))))
+    merged_valid = prior.unionByName(batch)
+    edges = feed.live_edges(merged_valid)
+    inbox = feed.timelines(edges, merged_posts).select("follower", "author", "ts", "post_key")
+    return {"posts": merged_posts, "edges": edges, "inbox": inbox}
+
+
+def feed_apply_action_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the second half of the log to the state of the first half; return the inbox.
+
+    Writes the posts table, the edges both ways, the inbox and the quarantined calls.
+    """
+    out = new_work_dir(spark, "feed_apply_action_batch")
+    raw = _raw(spark, data_dir)
+    cut = median_seq(spark, data_dir)
+    write_parquet(feed.quarantined_actions(raw), f"{out}/quarantine")
+    state = apply_action_batch(feed.valid_actions(raw), cut)
+    write_parquet(state["posts"], f"{out}/posts")
+    _write_both_ways(state["edges"], f"{out}/edges")
+    return write_parquet(state["inbox"], f"{out}/inbox")
+
+
+def timelines_as_of_seq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's timeline as it stood after the median call."""
+    cut = median_seq(spark, data_dir)
+    return feed.replay_timelines(feed.valid_until(_valid(spark, data_dir), cut))
+
+
+def post_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid publish: seq, post_key and the author and time read back from the key."""
+    pubs = feed.publishes(_valid(spark, data_dir))
+    key = feed.post_key(F.col("author"), F.col("ts"))
+    tail = F.substring_index(key, "_", -1)
+    return pubs.select(
+        "seq", key.alias("post_key"),
+        F.substring(key, F.lit(1), F.length(key) - F.length(tail) - 1).alias("key_author"),
+        tail.cast("long").alias("key_ts"))
+
+
+def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user in the live graph: fans (live edges into) and follows (live edges out)."""
+    edges = feed.live_edges(_valid(spark, data_dir))
+    fans = edges.groupBy(F.col("author").alias("user")).agg(F.count(F.lit(1)).alias("fans"))
+    follows = edges.groupBy(F.col("follower").alias("user")).agg(F.count(F.lit(1)).alias("follows"))
+    return (fans.join(follows, "user", "full")
+            .select("user", F.coalesce("fans", F.lit(0)).alias("fans"),
+                    F.coalesce("follows", F.lit(0)).alias("follows")))
+
+
+def top_authors(edges: DataFrame, k: int = 10) -> DataFrame:
+    """The k authors with most live followers: rank, author, fans (ties by author)."""
+    fans = edges.groupBy("author").agg(F.count(F.lit(1)).alias("fans"))
+    top = fans.orderBy(F.col("fans").desc(), F.col("author")).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.col("fans").desc(), F.col("author")))
+                      .cast("int").alias("rank"), "author", "fans")
+
+
+def top_authors_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors with the most current followers."""
+    return top_authors(feed.live_edges(_valid(spark, data_dir)), 10)
+
+
+def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered pairs of distinct users who follow each other: user_a < user_b."""
+    edges = feed.live_edges(_valid(spark, data_dir)).select("follower", "author")
+    a = edges.where(F.col("follower") < F.col("author")).select(
+        F.col("follower").alias("user_a"), F.col("author").alias("user_b"))
+    b = edges.where(F.col("author") < F.col("follower")).select(
+        F.col("author").alias("user_a"), F.col("follower").alias("user_b"))
+    return a.join(b, ["user_a", "user_b"])
+
+
+def inbox_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with a non-empty timeline: entries and distinct authors."""
+    tl = feed.replay_timelines(_valid(spark, data_dir))
+    per_pair = tl.groupBy("follower", "author").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("follower").agg(F.sum("n").cast("long").alias("entries"),
+                                            F.count(F.lit(1)).alias("authors"))
+
+
+def fan_out_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: how many followers its publish reached at that moment."""
+    return history.reach_at_publish(_valid(spark, data_dir))
+
+
+def same_ms_post_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(author, ts) groups with several publishes: how many, which seq kept, how many lost."""
+    pubs = feed.publishes(_valid(spark, data_dir))
+    return (pubs.groupBy("author", "ts")
+            .agg(F.count(F.lit(1)).alias("publishes"), F.max("seq").alias("kept_seq"))
+            .where(F.col("publishes") > 1)
+            .withColumn("lost", F.col("publishes") - 1))
+
+
+def posts_per_author_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and characters (code points) per author and UTC day of the post time."""
+    post_df = feed.posts(_valid(spark, data_dir))
+    day = F.to_date(F.timestamp_millis(F.col("ts")))
+    return (post_df.groupBy("author", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.length("content")).cast("long").alias("chars")))
+
+
+def approx_distinct_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users that ever followed each author (HyperLogLog++, 1% rsd)."""
+    calls = feed.edge_calls(_valid(spark, data_dir)).where(F.col("action") == F.lit("follow"))
+    return calls.groupBy("author").agg(
+        F.approx_count_distinct("follower", 0.01).cast("double").alias("est_followers"))
+
+
+def approx_post_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of post length (code points) per client."""
+    pubs = (_valid(spark, data_dir).where(F.col("action") == F.lit("publish"))
+            .dropDuplicates(["seq"]).select("client", F.length("content").alias("len")))
+    q = pubs.groupBy("client").agg(
+        F.percentile_approx("len", [0.25, 0.5, 0.75, 0.99], 10000).alias("q"),
+        F.count(F.lit(1)).alias("n"))
+    return q.select("client", *[F.col("q")[i].cast("long").alias(n)
+                                for i, n in enumerate(["p25", "p50", "p75", "p99"])], "n")
