@@ -35,5 +35,5 @@ def utf8_is_valid(col: Column) -> Column:
 
 
 def decode_utf8(col: Column) -> Column:
-    """Binary to text; malformed sequences become U+FFFD."""
-    return F.make_valid_utf8(col.cast("string"))
+    """Binary to text; null when the bytes are not well-formed UTF-8."""
+    return F.try_validate_utf8(col.cast("string"))

@@ -1,0 +1,38 @@
+"""Versioned state tables for ``foreachBatch`` jobs.
+
+Micro-batch ``n`` reads the state written by batch ``n - 1`` and writes version ``n``. Batch
+ids are consecutive and a failed batch is re-run with the same id, so re-running a batch
+rewrites its own version from the same input: the update is idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def version_path(root: str, name: str, batch_id: int) -> str:
+    return f"{root}/{name}/v={batch_id:012d}"
+
+
+def read_version(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
+    """State ``name`` as written by ``batch_id`` (empty before the first batch)."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, name, batch_id))
+
+
+def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
+
+
+def last_committed(spark: SparkSession, checkpoint: str) -> int:
+    """The newest batch id in a query's commit log (-1 before the first batch)."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return -1
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
+    return max(ids) if ids else -1
