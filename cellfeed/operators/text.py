@@ -35,7 +35,7 @@ def char_count(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def words_by_count(counts: DataFrame) -> DataFrame:
     """Every word ranked by count descending, ties by word: rank, word, count."""
-    ranked = global_rank(counts, [F.col("count").desc(), F.col("word")], "rank")
+    ranked = global_rank(counts, [("count", False), ("word", True)], "rank", split_depth=2)
     return ranked.select(F.col("rank").cast("long"), "word", "count")
 
 

@@ -194,7 +194,7 @@ def cell_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows fetched for a list of requests in request order: the delete calls by seq, each
     naming (tbl, row_key); repeated requests repeat and misses give nothing."""
     _, deletes, _ = _logs(spark, data_dir)
-    requests = global_rank(deletes.select("seq", *cells.ROW), [F.col("seq")], "position")
+    requests = global_rank(deletes.select("seq", *cells.ROW), [("seq", True)], "position")
     hits = requests.join(cells.newest(_store(spark, data_dir)), cells.ROW)
     return hits.select(F.col("position").cast("long"), *cells.CELL_COLUMNS)
 

@@ -141,7 +141,7 @@ def author_posts(post_df: DataFrame, requests: DataFrame, match: str = "exact")
     else:
         raise ValueError(f"unknown match mode {match!r}")
     hits = hits.select("request", "author", "ts", "content")
-    return group_rank(hits, ["request"], [F.col("ts"), F.col("author")]).select(
+    return group_rank(hits, ["request"], [("ts", True), ("author", True)]).select(
         "request", "author", "ts", "content", "rank")
 
 
