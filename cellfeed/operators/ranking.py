@@ -14,6 +14,9 @@ Blocks come from one of three cuts, all deterministic so every use of the block
 * inputs needing more blocks than can be inlined are range-sorted once and checkpointed
   to the shared checkpoint folder, the block being the sort partition.
 
+The input is persisted (memory, spilling to disk) while its size is measured, so the count,
+the sample and the windows share one computation of its lineage.
+
 ``order`` is a list of ``(column, ascending)``; the first ``split_depth`` order columns
 (with the group) form the cut key and must be non-null.
 """
@@ -23,6 +26,7 @@ from __future__ import annotations
 import functools
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +63,9 @@ def _at_or_after(key: list[tuple[str, bool]], bound: tuple) -> Column:
 def with_blocks(df: DataFrame, group: list[str], order: Order, split_depth: int = 1) -> DataFrame:
     """``df`` with ``_pid``, a block id non-decreasing along (group, order)."""
     key = [(g, True) for g in group] + order[:split_depth]
+    # Counting, sampling and the windows all read the input: keep one computed copy
+    # (memory, spilling to disk) instead of recomputing its lineage three times.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     blocks = math.ceil(n / ROWS_PER_BLOCK)
     if blocks <= 1:
