@@ -163,9 +163,8 @@ def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_timeline(inbox: DataFrame, post_df: DataFrame) -> DataFrame:
     """Join inbox pointers to posts by key; dangling pointers give nothing."""
     resolved = inbox.join(post_df.select("post_key", "content"), "post_key")
-    w = Window.partitionBy("follower").orderBy("author", F.col("ts").desc())
-    return (resolved.withColumn("pos", F.row_number().over(w))
-            .select("follower", "author", "ts", "content", "pos"))
+    ranked = group_rank(resolved, ["follower"], [("author", True), ("ts", False)], "pos")
+    return ranked.select("follower", "author", "ts", "content", "pos")
 
 
 def apply_action_batch(valid: DataFrame, cut) -> dict[str, DataFrame]:
