@@ -1,15 +1,17 @@
 """Continuous cell store: puts and deletes applied from two streams.
 
-The two logs are unioned into one stream of mutations and merged per micro-batch into
-versioned state (see :mod:`cellfeed.streaming.state`):
+The two logs are unioned into one stream of mutations. Each micro-batch appends deltas (see
+:mod:`cellfeed.streaming.state`):
 
-* ``cells``: surviving versions with their seq, one per (column, ts), highest seq winning;
-* ``row_del`` / ``col_del``: the latest delete seq per row and per column;
+* ``puts``: the batch's accepted puts, one per (column, ts), highest seq winning;
+* ``row_del`` / ``col_del``: the batch's latest delete seq per row and per column;
 * ``marks``: how far in seq each log has been read.
 
-Deletes and puts may reach the job in any relative order, so a version beyond its column's
-limit is kept until both logs have been read past its seq; after that no later delete can
-uncover it, and it is dropped. The table is the state with the version limits applied.
+Compaction folds the put deltas into a base that already has the deletes applied and drops
+versions past their column's limit once both logs have been read beyond their seq: after
+that no later delete can uncover them, since any later delete also has a larger seq. Puts
+and deletes may therefore reach the job in any relative order. The table is the merged
+state with deletes and version limits applied.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from pyspark.sql import types as T
 
 from cellfeed.operators import cells
 from cellfeed.streaming.runner import run_available
-from cellfeed.streaming.state import last_committed, read_version, write_version
+from cellfeed.streaming.state import compact, last_committed, read_state, write_delta
 
-CELL_STATE = T.StructType([
+PUTS = T.StructType([
     T.StructField("tbl", T.StringType()), T.StructField("row_key", T.StringType()),
     T.StructField("family", T.StringType()), T.StructField("qualifier", T.StringType()),
     T.StructField("ts", T.LongType()), T.StructField("value", T.StringType()),
@@ -35,6 +37,28 @@ COL_DEL = T.StructType([T.StructField("tbl", T.StringType()), T.StructField("row
                         T.StructField("seq", T.LongType())])
 MARKS = T.StructType([T.StructField("log", T.StringType()), T.StructField("seq", T.LongType())])
 
+COMPACT_EVERY = 16
+
+
+def merge_puts(df: DataFrame) -> DataFrame:
+    return cells.latest_versions(df).select(*PUTS.fieldNames())
+
+
+def merge_row_del(df: DataFrame) -> DataFrame:
+    return df.groupBy(*cells.ROW).agg(F.max("seq").alias("seq"))
+
+
+def merge_col_del(df: DataFrame) -> DataFrame:
+    return df.groupBy(*cells.COLUMN).agg(F.max("seq").alias("seq"))
+
+
+def merge_marks(df: DataFrame) -> DataFrame:
+    return df.groupBy("log").agg(F.max("seq").alias("seq"))
+
+
+SMALL_PARTS = {"row_del": (ROW_DEL, merge_row_del), "col_del": (COL_DEL, merge_col_del),
+               "marks": (MARKS, merge_marks)}
+
 
 def mutations(puts: DataFrame, deletes: DataFrame) -> DataFrame:
     """Puts and deletes as one stream: log ('put' or 'delete'), seq, tbl, kind, row_key,
@@ -46,64 +70,68 @@ def mutations(puts: DataFrame, deletes: DataFrame) -> DataFrame:
     return p.unionByName(d)
 
 
+def _deletes_view(row_del: DataFrame, col_del: DataFrame) -> DataFrame:
+    return (row_del.withColumn("kind", F.lit("row"))
+            .withColumn("family", F.lit(None).cast("string"))
+            .withColumn("qualifier", F.lit(None).cast("string"))
+            .unionByName(col_del.withColumn("kind", F.lit("column"))))
+
+
+def surviving(spark: SparkSession, state: str, families: DataFrame, upto: int) -> DataFrame:
+    """Accepted versions not hidden by a later delete, as of batch ``upto``."""
+    puts = read_state(spark, state, "puts", PUTS, merge_puts, upto)
+    row_del = read_state(spark, state, "row_del", ROW_DEL, merge_row_del, upto)
+    col_del = read_state(spark, state, "col_del", COL_DEL, merge_col_del, upto)
+    return cells.apply_deletes(puts, _deletes_view(row_del, col_del))
+
+
+def _compact_puts(spark: SparkSession, state: str, families: DataFrame, batch_id: int, every: int) -> None:
+    if every <= 0 or (batch_id + 1) % every:
+        return
+    marks = {r["log"]: r["seq"] for r in read_state(spark, state, "marks", MARKS, merge_marks, batch_id).collect()}
+    settled = min(marks.get("put") or -1, marks.get("delete") or -1)
+    alive = surviving(spark, state, families, batch_id)
+    ranked = cells.retain_versions(alive, families).select(*cells.VERSION, F.lit(True).alias("_kept"))
+    keep = (alive.join(ranked, cells.VERSION, "left")
+            .where(F.col("_kept").isNotNull() | (F.col("seq") > F.lit(settled)))
+            .select(*PUTS.fieldNames()))
+    keep.write.mode("overwrite").parquet(f"{state}/puts/base/v={batch_id}")
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, families: DataFrame, state: str,
-                quarantine: str) -> None:
-    """Fold one micro-batch of mutations into version ``batch_id`` of the state."""
-    prev = batch_id - 1
+                quarantine: str, every: int = COMPACT_EVERY) -> None:
+    """Append one micro-batch's deltas (and rejected puts); compact when due."""
     batch = batch.persist()
     puts = batch.where(F.col("log") == F.lit("put")).select(*cells.CELL_COLUMNS, "seq")
-    deletes = batch.where(F.col("log") == F.lit("delete")).select("seq", "tbl", "kind", "row_key", "family",
-                                                                 "qualifier")
+    deletes = batch.where(F.col("log") == F.lit("delete"))
     accepted, rejected = cells.split_puts(puts, families)
     rejected.dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-
-    row_del = (read_version(spark, state, "row_del", prev, ROW_DEL)
-               .unionByName(deletes.where(F.col("kind") == F.lit("row")).select(*cells.ROW, "seq"))
-               .groupBy(*cells.ROW).agg(F.max("seq").alias("seq")))
-    col_del = (read_version(spark, state, "col_del", prev, COL_DEL)
-               .unionByName(deletes.where(F.col("kind") == F.lit("column")).select(*cells.COLUMN, "seq"))
-               .groupBy(*cells.COLUMN).agg(F.max("seq").alias("seq")))
-    marks = (read_version(spark, state, "marks", prev, MARKS)
-             .unionByName(batch.groupBy("log").agg(F.max("seq").alias("seq")))
-             .groupBy("log").agg(F.max("seq").alias("seq")))
-    write_version(row_del, state, "row_del", batch_id)
-    write_version(col_del, state, "col_del", batch_id)
-    write_version(marks, state, "marks", batch_id)
-    row_del = read_version(spark, state, "row_del", batch_id, ROW_DEL)
-    col_del = read_version(spark, state, "col_del", batch_id, COL_DEL)
-    marks = {r["log"]: r["seq"] for r in read_version(spark, state, "marks", batch_id, MARKS).collect()}
-    settled = min(marks.get("put", -1) or -1, marks.get("delete", -1) or -1)
-
-    merged = cells.latest_versions(read_version(spark, state, "cells", prev, CELL_STATE)
-                                   .unionByName(accepted))
-    deletes_now = (row_del.withColumn("kind", F.lit("row"))
-                   .withColumn("family", F.lit(None).cast("string"))
-                   .withColumn("qualifier", F.lit(None).cast("string"))
-                   .unionByName(col_del.withColumn("kind", F.lit("column"))))
-    surviving = cells.apply_deletes(merged, deletes_now)
-    ranked = cells.retain_versions(surviving, families, default_limit=None).select(
-        *cells.CELL_COLUMNS, "seq", F.lit(True).alias("_kept"))
-    keep = (surviving.join(ranked.select(*cells.VERSION, "_kept"), cells.VERSION, "left")
-            .where(F.col("_kept").isNotNull() | (F.col("seq") > F.lit(settled)))
-            .select(*CELL_STATE.fieldNames()))
-    write_version(keep, state, "cells", batch_id)
+    write_delta(merge_puts(accepted), state, "puts", batch_id)
+    write_delta(merge_row_del(deletes.where(F.col("kind") == F.lit("row")).select(*cells.ROW, "seq")),
+                state, "row_del", batch_id)
+    write_delta(merge_col_del(deletes.where(F.col("kind") == F.lit("column")).select(*cells.COLUMN, "seq")),
+                state, "col_del", batch_id)
+    write_delta(merge_marks(batch.select("log", "seq")), state, "marks", batch_id)
     batch.unpersist()
+    _compact_puts(spark, state, families, batch_id, every)
+    for name, (schema, merge) in SMALL_PARTS.items():
+        compact(spark, state, name, schema, merge, batch_id, every)
 
 
 def apply_cell_streams(spark: SparkSession, puts: DataFrame, deletes: DataFrame, families: DataFrame,
-                       root: str) -> DataFrame:
+                       root: str, every: int = COMPACT_EVERY) -> DataFrame:
     """Run the merge over streaming ``puts`` and ``deletes`` until their input is consumed,
     then write and return the store table (tbl, row_key, family, qualifier, ts, value).
 
-    ``root`` holds the checkpoint, the versioned state, quarantined puts and the table.
+    ``root`` holds the checkpoint, the state, rejected puts and the table.
     """
     state, quarantine = f"{root}/state", f"{root}/rejected_puts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, families, state, quarantine)
+        merge_batch(spark, batch, batch_id, families, state, quarantine, every)
 
     run_available(mutations(puts, deletes).writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
-    current = read_version(spark, state, "cells", last_committed(spark, f"{root}/checkpoint"), CELL_STATE)
-    table = cells.retain_versions(current, families).select(*cells.CELL_COLUMNS)
+    last = last_committed(spark, f"{root}/checkpoint")
+    table = cells.retain_versions(surviving(spark, state, families, last), families).select(*cells.CELL_COLUMNS)
     table.write.mode("overwrite").parquet(f"{root}/table")
     return spark.read.parquet(f"{root}/table")

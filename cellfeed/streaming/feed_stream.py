@@ -1,15 +1,15 @@
 """Continuous timelines from the action log read as a stream.
 
-Per micro-batch the valid calls are folded into versioned state (see
-:mod:`cellfeed.streaming.state`), each part a max-by-seq aggregate and hence indifferent to
-late calls and to copies arriving in later batches:
+Each micro-batch reduces its valid calls to three small aggregates and appends them as
+deltas (see :mod:`cellfeed.streaming.state`); each is a max-by-seq aggregate, so late
+calls and copies arriving in later batches change nothing:
 
-* ``posts``: the two newest posts of each author; a post outside them can never re-enter,
-  since posts are never removed;
+* ``posts``: the two newest posts of each author in the batch (a post outside an author's
+  two newest in some batch can never be among the two newest overall);
 * ``decisions``: the last call naming each (follower, author) pair;
 * ``wipes``: each user's last empty unfollow.
 
-The timeline is recomputed from that state and written per batch.
+The timeline table is computed from the merged state when the run's input is consumed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cellfeed.operators import feed
 from cellfeed.streaming.runner import run_available
-from cellfeed.streaming.state import last_committed, read_version, write_version
+from cellfeed.streaming.state import compact, last_committed, read_state, write_delta
 
 POSTS = T.StructType([T.StructField("author", T.StringType()), T.StructField("ts", T.LongType()),
                       T.StructField("content", T.StringType()), T.StructField("seq", T.LongType())])
@@ -28,35 +28,46 @@ DECISIONS = T.StructType([T.StructField("follower", T.StringType()), T.StructFie
                           T.StructField("action", T.StringType()), T.StructField("seq", T.LongType())])
 WIPES = T.StructType([T.StructField("follower", T.StringType()), T.StructField("seq", T.LongType())])
 
+COMPACT_EVERY = 16
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, quarantine: str) -> None:
-    prev = batch_id - 1
+
+def merge_posts(df: DataFrame) -> DataFrame:
+    best = (df.groupBy("author", "ts").agg(F.max_by("content", "seq").alias("content"), F.max("seq").alias("seq")))
+    return feed.newest_posts(best).select("author", "ts", "content", "seq")
+
+
+def merge_decisions(df: DataFrame) -> DataFrame:
+    return (df.groupBy("follower", "author")
+            .agg(F.max_by("action", "seq").alias("action"), F.max("seq").alias("seq")))
+
+
+def merge_wipes(df: DataFrame) -> DataFrame:
+    return df.groupBy("follower").agg(F.max("seq").alias("seq"))
+
+
+PARTS = {"posts": (POSTS, merge_posts), "decisions": (DECISIONS, merge_decisions), "wipes": (WIPES, merge_wipes)}
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, quarantine: str,
+                every: int = COMPACT_EVERY) -> None:
+    """Append one micro-batch's deltas (and quarantined calls); compact when due."""
     batch = batch.persist()
     feed.quarantined_actions(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
     valid = feed.valid_actions(batch)
-    new_posts = feed.posts(valid).select("author", "ts", "content", "seq")
-    posts = (read_version(spark, state, "posts", prev, POSTS).unionByName(new_posts)
-             .groupBy("author", "ts").agg(F.max_by("content", "seq").alias("content"),
-                                          F.max("seq").alias("seq")))
-    posts = feed.newest_posts(posts).drop("rank")
-    decisions = (read_version(spark, state, "decisions", prev, DECISIONS)
-                 .unionByName(feed.edge_calls(valid))
-                 .groupBy("follower", "author")
-                 .agg(F.max_by("action", "seq").alias("action"), F.max("seq").alias("seq")))
-    wipes = (read_version(spark, state, "wipes", prev, WIPES).unionByName(feed.wipes(valid))
-             .groupBy("follower").agg(F.max("seq").alias("seq")))
-    write_version(posts, state, "posts", batch_id)
-    write_version(decisions, state, "decisions", batch_id)
-    write_version(wipes, state, "wipes", batch_id)
+    write_delta(merge_posts(feed.posts(valid).select("author", "ts", "content", "seq")), root, "posts", batch_id)
+    write_delta(merge_decisions(feed.edge_calls(valid)), root, "decisions", batch_id)
+    write_delta(merge_wipes(feed.wipes(valid)), root, "wipes", batch_id)
     batch.unpersist()
+    for name, (schema, merge) in PARTS.items():
+        compact(spark, root, name, schema, merge, batch_id, every)
 
 
-def timelines_from_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
-    """follower, author, ts, content from state version ``batch_id``."""
-    posts = read_version(spark, state, "posts", batch_id, POSTS).withColumn(
+def timelines_from_state(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """follower, author, ts, content from the state as of batch ``upto``."""
+    posts = read_state(spark, root, "posts", POSTS, merge_posts, upto).withColumn(
         "post_key", feed.post_key(F.col("author"), F.col("ts")))
-    decisions = read_version(spark, state, "decisions", batch_id, DECISIONS)
-    wipes = read_version(spark, state, "wipes", batch_id, WIPES).withColumnRenamed("seq", "wipe_seq")
+    decisions = read_state(spark, root, "decisions", DECISIONS, merge_decisions, upto)
+    wipes = read_state(spark, root, "wipes", WIPES, merge_wipes, upto).withColumnRenamed("seq", "wipe_seq")
     live = (decisions.join(wipes, "follower", "left")
             .where((F.col("action") == F.lit("follow"))
                    & (F.col("wipe_seq").isNull() | (F.col("wipe_seq") < F.col("seq"))))
@@ -64,13 +75,13 @@ def timelines_from_state(spark: SparkSession, state: str, batch_id: int) -> Data
     return feed.timelines(live, posts).select("follower", "author", "ts", "content")
 
 
-def maintain_timelines(spark: SparkSession, actions: DataFrame, root: str) -> DataFrame:
+def maintain_timelines(spark: SparkSession, actions: DataFrame, root: str, every: int = COMPACT_EVERY) -> DataFrame:
     """Run over the streaming action log until its input is consumed; write and return the
     timeline table. ``root`` holds the checkpoint, state, quarantine and the table."""
     state, quarantine = f"{root}/state", f"{root}/quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, state, quarantine)
+        merge_batch(spark, batch, batch_id, state, quarantine, every)
 
     run_available(actions.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
     last = last_committed(spark, f"{root}/checkpoint")

@@ -1,38 +1,76 @@
-"""Versioned state tables for ``foreachBatch`` jobs.
+"""State kept by ``foreachBatch`` jobs as per-batch deltas plus compacted bases.
 
-Micro-batch ``n`` reads the state written by batch ``n - 1`` and writes version ``n``. Batch
-ids are consecutive and a failed batch is re-run with the same id, so re-running a batch
-rewrites its own version from the same input: the update is idempotent.
+Each micro-batch writes only its own delta, ``<root>/<name>/delta/batch_id=<n>`` (O(batch)),
+replacing any earlier attempt of the same batch. Every ``every`` batches the deltas are
+folded into a new base, ``<root>/<name>/base/v=<n>``, by the job's own merge, which must be
+an associative, idempotent aggregate (max by seq, top-n by time): folding a delta twice or
+reading a delta the base already holds changes nothing. The current state is the newest
+complete base plus the deltas after it, merged on read.
+
+Batch ids are consecutive and a failed batch is re-run with the same id, so a crash at any
+point leaves state that the re-run completes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def version_path(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/v={batch_id:012d}"
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str, complete: bool = True) -> list[int]:
+    """Numbers n of subfolders ``<prefix><n>`` of ``path`` (holding a _SUCCESS marker)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            if not complete or fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def write_delta(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/{name}/delta/batch_id={batch_id}")
 
 
-def read_version(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
-    """State ``name`` as written by ``batch_id`` (empty before the first batch)."""
-    if batch_id < 0:
+def read_state(spark: SparkSession, root: str, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame],
+               upto: int | None = None) -> DataFrame:
+    """Merged state from the newest base and the deltas after it (up to batch ``upto``)."""
+    bases = [v for v in _numbered_dirs(spark, f"{root}/{name}/base", "v=") if upto is None or v <= upto]
+    base_v = bases[-1] if bases else -1
+    deltas = [b for b in _numbered_dirs(spark, f"{root}/{name}/delta", "batch_id=")
+              if b > base_v and (upto is None or b <= upto)]
+    paths = ([f"{root}/{name}/base/v={base_v}"] if bases else []) + [f"{root}/{name}/delta/batch_id={b}"
+                                                                      for b in deltas]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, name, batch_id))
+    parts = [spark.read.schema(schema).parquet(p) for p in paths]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return merge(union) if len(parts) > 1 else union
 
 
-def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
+def compact(spark: SparkSession, root: str, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame],
+            batch_id: int, every: int) -> None:
+    """Every ``every`` batches, fold the base and the deltas up to ``batch_id`` into a new base."""
+    if every <= 0 or (batch_id + 1) % every:
+        return
+    state = read_state(spark, root, name, schema, merge, upto=batch_id)
+    state.write.mode("overwrite").parquet(f"{root}/{name}/base/v={batch_id}")
 
 
 def last_committed(spark: SparkSession, checkpoint: str) -> int:
     """The newest batch id in a query's commit log (-1 before the first batch)."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return -1
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    return max(ids) if ids else -1
+    ids = _numbered_dirs(spark, f"{checkpoint}/commits", "", complete=False)
+    return ids[-1] if ids else -1
