@@ -44,6 +44,12 @@ def build_session(master: str | None = None, app_name: str = "cellfeed",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not _is_local(spark) and not shuffle_partitions and "spark.sql.shuffle.partitions" not in conf:
+        # Spark's default of 200 would make multi-terabyte shuffle partitions on a cluster;
+        # start wide and let adaptive execution coalesce small shuffles to the advisory size.
+        if spark.conf.get("spark.sql.shuffle.partitions") == "200":
+            wide = max(2000, 4 * spark.sparkContext.defaultParallelism)
+            spark.conf.set("spark.sql.shuffle.partitions", str(wide))
     return spark
 
 
