@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellfeed.operators.skew import salted_join
+
 # The three call kinds of the feed.
 VALID_ACTIONS = ("publish", "follow", "unfollow")
 
@@ -175,11 +177,11 @@ def timelines(edges: DataFrame, post_df: DataFrame, n: int = INBOX_VERSIONS) ->
 
     Ranking happens before the join (Catalyst will not push a window below it), so the
     fan-out join carries at most n rows per author on the post side; a heavily followed
-    author is split by adaptive skew-join handling rather than sent to one task.
+    author's edges are spread over many tasks by salting (see :mod:`cellfeed.operators.skew`).
     """
     recent = newest_posts(post_df, n).select("author", "ts", "content", "post_key")
-    return edges.select("follower", "author").join(recent, "author", "inner").select(
-        "follower", "author", "ts", "content", "post_key")
+    joined = salted_join(edges.select("follower", "author"), recent, "author", ["follower"])
+    return joined.select("follower", "author", "ts", "content", "post_key")
 
 
 def replay_timelines(valid: DataFrame, n: int = INBOX_VERSIONS) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellfeed.operators.skew import salted_join
 from cellfeed.session import work_root
 
 
@@ -27,7 +28,7 @@ def two_hop_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     e = edges.select("follower", "author").distinct()
     first = e.select(F.col("follower").alias("user"), F.col("author").alias("mid"))
     second = e.select(F.col("follower").alias("mid"), F.col("author").alias("candidate"))
-    paths = (first.join(second, "mid").where(F.col("candidate") != F.col("user")))
+    paths = salted_join(first, second, "mid", ["user"]).where(F.col("candidate") != F.col("user"))
     scored = (paths.groupBy("user", "candidate").agg(F.count(F.lit(1)).alias("score"))
               .join(e.select(F.col("follower").alias("user"), F.col("author").alias("candidate")),
                     ["user", "candidate"], "left_anti"))

@@ -42,3 +42,30 @@ def test_no_python_or_cartesian_in_batch_jobs(spark, small):
     for job in jobs:
         plan = _plan(job(spark, small))
         assert not any(f in plan for f in FORBIDDEN), job.__name__
+
+
+def test_hot_author_join_is_split(spark, monkeypatch):
+    # Made-up graph: one author holds most follow edges.
+    from pyspark.sql import functions as F
+
+    from cellfeed.operators import skew
+
+    edges = spark.range(20000).select(
+        F.col("id").cast("string").alias("follower"),
+        F.when(F.col("id") % 10 < 7, F.lit("777")).otherwise((F.col("id") % 50).cast("string")).alias("author"))
+    posts = spark.range(200).select(
+        (F.col("id") % 50).cast("string").alias("author"), F.col("id").alias("ts"),
+        F.lit("x").alias("content"), F.col("id").alias("seq")).unionByName(
+        spark.range(5).select(F.lit("777").alias("author"), F.col("id").alias("ts"), F.lit("y").alias("content"),
+                              F.col("id").alias("seq"))).withColumn(
+        "post_key", feed.post_key(F.col("author"), F.col("ts")))
+    plain = sorted(map(tuple, feed.timelines(edges, posts).collect()))
+    monkeypatch.setattr(skew, "SALTS", 8)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
+    monkeypatch.setattr(skew, "HOT_FRACTION", 0.1)
+    assert [r.author for r in skew.hot_keys(edges, "author").collect()] == ["777"]
+    result = feed.timelines(edges, posts)
+    rows = sorted(map(tuple, result.collect()))
+    assert rows == plain and len(rows) == 20000 * 2
+    assert {r[2] for r in rows if r[1] == "777"} == {3, 4}
+    assert "xxhash64(follower" in _plan(result)
