@@ -26,11 +26,10 @@ from __future__ import annotations
 import functools
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfeed.session import work_root
+from cellfeed.session import keep, work_root
 
 ROWS_PER_BLOCK = 1_000_000
 MAX_INLINE_BLOCKS = 64
@@ -65,7 +64,7 @@ def with_blocks(df: DataFrame, group: list[str], order: Order, split_depth: int
     key = [(g, True) for g in group] + order[:split_depth]
     # Counting, sampling and the windows all read the input: keep one computed copy
     # (memory, spilling to disk) instead of recomputing its lineage three times.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = keep(df)
     n = df.count()
     blocks = math.ceil(n / ROWS_PER_BLOCK)
     if blocks <= 1:

@@ -10,10 +10,11 @@ other key joins as usual in bucket 0.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellfeed.session import keep
+
 HOT_FRACTION = 0.001
 SALTS = 64
 # Below this many rows a key is never split: one task handles it comfortably.
@@ -31,7 +32,7 @@ def hot_keys(df: DataFrame, key: str | list[str], fraction: float | None = None,
     """
     fraction = HOT_FRACTION if fraction is None else fraction
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
-    counts = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = keep(df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     floor = max(min_rows, fraction * total)
     return counts.where(F.col("_n") >= F.lit(floor)).select(*_keys(key))

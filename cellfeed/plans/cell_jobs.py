@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellfeed.functions.quantiles import median_distinct
 from cellfeed.operators import cells
 from cellfeed.operators.ranking import global_rank
-from cellfeed.plans.io import write_parquet
+from cellfeed.plans.io import job, write_parquet
 from cellfeed.session import new_work_dir
 from cellfeed.sources.tables import read_table
 
@@ -69,6 +69,7 @@ def write_store_tables(spark: SparkSession, store: DataFrame, families: DataFram
     return staged.select(*cells.CELL_COLUMNS)
 
 
+@job
 def cell_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every store table from the logs and write it; rejected puts are quarantined."""
     puts, deletes, families = _logs(spark, data_dir)
@@ -81,11 +82,13 @@ def cell_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_store_tables(spark, store, families, out, database)
 
 
+@job
 def cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of every column of every row of every table."""
     return _cells_out(cells.newest(_store(spark, data_dir)))
 
 
+@job
 def cell_range_scan(spark: SparkSession, data_dir: str, tbl: str = "station",
                     start: str = "10001", stop: str = "10010") -> DataFrame:
     """Newest cells of rows with ``start <= row_key < stop`` (byte order) in one table."""
@@ -93,6 +96,7 @@ def cell_range_scan(spark: SparkSession, data_dir: str, tbl: str = "station",
     return _cells_out(cells.newest(store))
 
 
+@job
 def cell_get_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest cells of every row named by a delete call, existing or not."""
     _, deletes, _ = _logs(spark, data_dir)
@@ -100,6 +104,7 @@ def cell_get_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_out(cells.newest(_store(spark, data_dir)).join(requests, cells.ROW, "left_semi"))
 
 
+@job
 def cell_get_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest value of every column named by a column delete call."""
     _, deletes, _ = _logs(spark, data_dir)
@@ -107,6 +112,7 @@ def cell_get_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_out(cells.newest(_store(spark, data_dir)).join(requests, cells.COLUMN, "left_semi"))
 
 
+@job
 def cell_get_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained version, numbered from the newest, of the rows named by delete calls."""
     _, deletes, _ = _logs(spark, data_dir)
@@ -115,6 +121,7 @@ def cell_get_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(*cells.CELL_COLUMNS, F.col("version").cast("int"))
 
 
+@job
 def cell_get_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retained cells whose ts equals a requested (tbl, row_key, ts) exactly.
 
@@ -126,6 +133,7 @@ def cell_get_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_out(_store(spark, data_dir).join(requests, ["tbl", "row_key", "ts"], "left_semi"))
 
 
+@job
 def cell_family_filter(spark: SparkSession, data_dir: str, tbl: str = "profile",
                        family: str = "meta") -> DataFrame:
     """One family's newest cells with qualifiers as data: row_key, qualifier, ts, value."""
@@ -133,6 +141,7 @@ def cell_family_filter(spark: SparkSession, data_dir: str, tbl: str = "profile",
     return cells.newest(store).select("row_key", "qualifier", "ts", "value")
 
 
+@job
 def cell_copy_columns(spark: SparkSession, data_dir: str, tbl: str = "goods", family: str = "info",
                       qualifiers: tuple[str, ...] = ("name", "color")) -> DataFrame:
     """Copy chosen columns of one table, every retained version with key and ts, into a new
@@ -146,6 +155,7 @@ def cell_copy_columns(spark: SparkSession, data_dir: str, tbl: str = "goods", fa
                          f"{out}/copy")
 
 
+@job
 def cell_retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest versions of each column of the raw put log (no validation or deletes), as many
     as the family declares, one for undeclared families, ranked from the newest."""
@@ -154,6 +164,7 @@ def cell_retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*cells.CELL_COLUMNS, F.col("version").cast("int").alias("rank"))
 
 
+@job
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the puts after the median put into the table built from the calls before it.
 
@@ -176,6 +187,7 @@ def _unlimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.latest_versions(accepted)
 
 
+@job
 def cell_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of all accepted puts (no version limit) less every row a row delete names."""
     _, deletes, _ = _logs(spark, data_dir)
@@ -183,6 +195,7 @@ def cell_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_out(cells.delete_rows(_unlimited_table(spark, data_dir), keys))
 
 
+@job
 def cell_delete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of all accepted puts (no version limit) less every column a column delete names."""
     _, deletes, _ = _logs(spark, data_dir)
@@ -190,6 +203,7 @@ def cell_delete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_out(cells.delete_columns(_unlimited_table(spark, data_dir), targets))
 
 
+@job
 def cell_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows fetched for a list of requests in request order: the delete calls by seq, each
     naming (tbl, row_key); repeated requests repeat and misses give nothing."""
@@ -199,11 +213,13 @@ def cell_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(F.col("position").cast("long"), *cells.CELL_COLUMNS)
 
 
+@job
 def cell_key_contains(spark: SparkSession, data_dir: str, text: str = "G00-000001") -> DataFrame:
     """Newest cells of rows whose key contains ``text``, ignoring case."""
     return _cells_out(cells.newest(cells.key_contains(_store(spark, data_dir), text)))
 
 
+@job
 def cell_table_as_of_seq(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as it stood after the median put call."""
     puts, deletes, families = _logs(spark, data_dir)
@@ -224,6 +240,7 @@ def parse_decimal(col: F.Column) -> F.Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
+@job
 def station_readings_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station with its newest pm, noise, temp and humidity as doubles."""
     store = cells.newest(_store(spark, data_dir)).where(
@@ -234,6 +251,7 @@ def station_readings_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.groupBy("row_key").agg(*aggs, F.max("ts").alias("updated_ts"))
 
 
+@job
 def cell_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table column: rows holding it, retained versions and value bytes (UTF-8)."""
     per_row = (_store(spark, data_dir)

@@ -14,7 +14,7 @@ from cellfeed.operators import feed
 from cellfeed.operators import feed_history as history
 from cellfeed.operators.ranking import group_rank
 from cellfeed.plans import feed_sql
-from cellfeed.plans.io import write_parquet
+from cellfeed.plans.io import job, write_parquet
 from cellfeed.session import new_work_dir
 from cellfeed.sources.tables import read_table
 
@@ -34,6 +34,7 @@ def replay_timelines_from(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     return write_parquet(result, f"{out_dir}/timelines")
 
 
+@job
 def feed_replay_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's timeline: the two newest posts of each author they currently follow.
 
@@ -57,12 +58,14 @@ def median_seq(spark: SparkSession, data_dir: str):
     return median_distinct(_raw(spark, data_dir), "seq")
 
 
+@job
 def action_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log with redelivered copies removed: one row per seq, all columns."""
     out = new_work_dir(spark, "action_log_dedup")
     return write_parquet(feed.dedup_actions(_raw(spark, data_dir)), f"{out}/actions")
 
 
+@job
 def action_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct call: seq, action, uid, n_targets, reason (null when valid).
 
@@ -75,6 +78,7 @@ def action_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+@job
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts: author, ts, content, seq, post_key; same-ms collisions go to the last call."""
     out = new_work_dir(spark, "feed_publish")
@@ -91,23 +95,27 @@ def _write_both_ways(edges: DataFrame, out: str) -> DataFrame:
     return by_follower
 
 
+@job
 def feed_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair ever followed with the first follow's seq: follower, author, first_seq."""
     out = new_work_dir(spark, "feed_follow")
     return _write_both_ways(feed.follow_edges(_valid(spark, data_dir)), out)
 
 
+@job
 def feed_unfollow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live follow graph after every unfollow: follower, author, last_seq."""
     out = new_work_dir(spark, "feed_unfollow")
     return _write_both_ways(feed.live_edges(_valid(spark, data_dir)), out)
 
 
+@job
 def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox pointers a follow fills in: the author's two newest posts before the first follow."""
     return history.backfill(_valid(spark, data_dir))
 
 
+@job
 def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox after fanning out the second half of the log's publishes."""
     out = new_work_dir(spark, "feed_fan_out")
@@ -116,6 +124,7 @@ def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(result.select("follower", "author", "ts", "post_key"), f"{out}/inbox")
 
 
+@job
 def feed_purge_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox of every pair ever followed, less the pairs whose last call unfollows them."""
     valid = _valid(spark, data_dir)
@@ -145,6 +154,7 @@ def author_posts(post_df: DataFrame, requests: DataFrame, match: str = "exact")
         "request", "author", "ts", "content", "rank")
 
 
+@job
 def feed_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts of every author anyone follows, oldest first per author (exact match)."""
     valid = _valid(spark, data_dir)
@@ -152,6 +162,7 @@ def feed_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_posts(feed.posts(valid), requests, "exact")
 
 
+@job
 def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's timeline read from the stored inbox: pointers resolved to post text,
     ordered by author then newest first, as ``pos``."""
@@ -192,6 +203,7 @@ def apply_action_batch(valid: DataFrame, cut) -> dict[str, DataFrame]:
     return {"posts": merged_posts, "edges": edges, "inbox": inbox}
 
 
+@job
 def feed_apply_action_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the second half of the log to the state of the first half; return the inbox.
 
@@ -207,12 +219,14 @@ def feed_apply_action_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(state["inbox"], f"{out}/inbox")
 
 
+@job
 def timelines_as_of_seq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's timeline as it stood after the median call."""
     cut = median_seq(spark, data_dir)
     return feed.replay_timelines(feed.valid_until(_valid(spark, data_dir), cut))
 
 
+@job
 def post_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid publish: seq, post_key and the author and time read back from the key."""
     pubs = feed.publishes(_valid(spark, data_dir))
@@ -224,6 +238,7 @@ def post_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         tail.cast("long").alias("key_ts"))
 
 
+@job
 def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user in the live graph: fans (live edges into) and follows (live edges out)."""
     edges = feed.live_edges(_valid(spark, data_dir))
@@ -242,11 +257,13 @@ def top_authors(edges: DataFrame, k: int = 10) -> DataFrame:
                       .cast("int").alias("rank"), "author", "fans")
 
 
+@job
 def top_authors_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten authors with the most current followers."""
     return top_authors(feed.live_edges(_valid(spark, data_dir)), 10)
 
 
+@job
 def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered pairs of distinct users who follow each other: user_a < user_b."""
     edges = feed.live_edges(_valid(spark, data_dir)).select("follower", "author")
@@ -257,6 +274,7 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.join(b, ["user_a", "user_b"])
 
 
+@job
 def inbox_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with a non-empty timeline: entries and distinct authors."""
     tl = feed.replay_timelines(_valid(spark, data_dir))
@@ -265,11 +283,13 @@ def inbox_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.count(F.lit(1)).alias("authors"))
 
 
+@job
 def fan_out_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: how many followers its publish reached at that moment."""
     return history.reach_at_publish(_valid(spark, data_dir))
 
 
+@job
 def same_ms_post_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(author, ts) groups with several publishes: how many, which seq kept, how many lost."""
     pubs = feed.publishes(_valid(spark, data_dir))
@@ -279,6 +299,7 @@ def same_ms_post_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("lost", F.col("publishes") - 1))
 
 
+@job
 def posts_per_author_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and characters (code points) per author and UTC day of the post time."""
     post_df = feed.posts(_valid(spark, data_dir))
@@ -287,6 +308,7 @@ def posts_per_author_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.length("content")).cast("long").alias("chars")))
 
 
+@job
 def approx_distinct_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users that ever followed each author (HyperLogLog++, 1% rsd)."""
     calls = feed.edge_calls(_valid(spark, data_dir)).where(F.col("action") == F.lit("follow"))
@@ -294,6 +316,7 @@ def approx_distinct_followers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("follower", 0.01).cast("double").alias("est_followers"))
 
 
+@job
 def approx_post_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of post length (code points) per client."""
     pubs = (_valid(spark, data_dir).where(F.col("action") == F.lit("publish"))

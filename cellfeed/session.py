@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with partition
 # coalescing and skew-join splitting, and no web UI.
@@ -84,3 +85,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+# Intermediate results cached by helpers while a job builds its plan (block inputs, hot-key
+# counts); released when the next job starts, so a long session does not accumulate them.
+_CACHED: list[DataFrame] = []
+
+
+def keep(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Cache ``df`` for the current job and register it for release."""
+    df = df.persist(level)
+    _CACHED.append(df)
+    return df
+
+
+def release_cached() -> None:
+    """Drop the helper caches of earlier jobs. DataFrames built on them stay valid: if run
+    again they recompute from their lineage."""
+    while _CACHED:
+        _CACHED.pop().unpersist()

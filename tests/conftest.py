@@ -38,7 +38,7 @@ def odd(data_root) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", app_name="cellfeed-tests", shuffle_partitions=8,
-                            extra_conf={"spark.checkpoint.dir": scratch})
+                            extra_conf={"spark.checkpoint.dir": scratch, "spark.driver.memory": "4g"})
     yield session
     session.stop()
 
