@@ -1,9 +1,9 @@
 """Joins that split hot keys across tasks.
 
 A key holding a large share of one side's rows (a popular author's followers) would put all
-of them in one join task. Keys holding at least ``fraction`` of the big side's rows are found
-with one partial aggregate; there are at most ``1 / fraction`` of them, so the list is safe to
-broadcast. Rows of a hot key on the big side are spread over ``salts`` buckets by a hash of
+of them in one join task. The ``1 / fraction`` keys with most rows (above a floor) are found
+with one partial aggregate and a bounded top-k in the same query; every key left out holds
+less than ``fraction`` of the rows, and the list is short enough to broadcast. Rows of a hot key on the big side are spread over ``salts`` buckets by a hash of
 other columns, and the small side's rows for that key are copied once per bucket; every
 other key joins as usual in bucket 0.
 """
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfeed.session import keep
-
 HOT_FRACTION = 0.001
 SALTS = 64
 # Below this many rows a key is never split: one task handles it comfortably.
@@ -27,15 +25,19 @@ def _keys(key: str | list[str]) -> list[str]:
 
 def hot_keys(df: DataFrame, key: str | list[str], fraction: float | None = None,
              min_rows: int | None = None) -> DataFrame:
-    """Keys of ``df`` holding at least ``fraction`` of its rows (and ``min_rows``): the key
-    columns. At most ``1 / fraction`` keys qualify.
+    """The ``1 / fraction`` keys of ``df`` with most rows, among keys with at least
+    ``min_rows`` rows: the key columns.
+
+    Any key left out holds fewer rows than each of the kept ones, hence less than
+    ``fraction`` of all rows when the list is full. The result is lazy and at most
+    ``1 / fraction`` rows long.
     """
     fraction = HOT_FRACTION if fraction is None else fraction
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
-    counts = keep(df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    floor = max(min_rows, fraction * total)
-    return counts.where(F.col("_n") >= F.lit(floor)).select(*_keys(key))
+    limit = max(1, int(1 / fraction))
+    counts = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.where(F.col("_n") >= F.lit(min_rows)).orderBy(F.col("_n").desc()).limit(limit)
+            .select(*_keys(key)))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], spread_by: list[str], how: str = "inner",

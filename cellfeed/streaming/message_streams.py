@@ -70,3 +70,15 @@ def running_key_counts(spark: SparkSession, records: DataFrame, root: str) -> Da
     run_available(counts.writeStream.outputMode("update").foreachBatch(on_batch), f"{root}/checkpoint")
     changes = spark.read.parquet(f"{root}/changes")
     return changes.groupBy("topic", "key").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def publish_stream(spark: SparkSession, rows: DataFrame, key: str, value: str, topic: str, target: str,
+                   checkpoint: str, fmt: str = "kafka", options: dict[str, str] | None = None) -> None:
+    """Publish a streaming table's rows to ``topic`` as keyed records, until its available
+    input is consumed: a broker topic (``fmt='kafka'`` with broker options) or files of that
+    format at ``target``. The checkpoint makes delivery at least once across restarts."""
+    records = messages.to_records(rows, key, value, topic)
+    writer = records.writeStream.format(fmt).options(**(options or {}))
+    if fmt != "kafka":
+        writer = writer.option("path", target)
+    run_available(writer, checkpoint)

@@ -62,7 +62,7 @@ def test_hot_author_join_is_split(spark, monkeypatch):
     plain = sorted(map(tuple, feed.timelines(edges, posts).collect()))
     monkeypatch.setattr(skew, "SALTS", 8)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
-    monkeypatch.setattr(skew, "HOT_FRACTION", 0.1)
+    monkeypatch.setattr(skew, "HOT_FRACTION", 0.5)
     assert [r.author for r in skew.hot_keys(edges, "author").collect()] == ["777"]
     result = feed.timelines(edges, posts)
     rows = sorted(map(tuple, result.collect()))
