@@ -303,7 +303,8 @@ def same_ms_post_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_per_author_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and characters (code points) per author and UTC day of the post time."""
     post_df = feed.posts(_valid(spark, data_dir))
-    day = F.to_date(F.timestamp_millis(F.col("ts")))
+    # The UTC calendar day of an epoch-ms time, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86_400_000)).cast("int"))
     return (post_df.groupBy("author", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.length("content")).cast("long").alias("chars")))
 
