@@ -69,3 +69,16 @@ def test_hot_author_join_is_split(spark, monkeypatch):
     assert rows == plain and len(rows) == 20000 * 2
     assert {r[2] for r in rows if r[1] == "777"} == {3, 4}
     assert "xxhash64(follower" in _plan(result)
+
+
+def test_written_store_tables_prune_by_family(spark, small):
+    from pyspark.sql import functions as F
+
+    cell_jobs.cell_table_load(spark, small).count()
+    db = sorted(d.name for d in spark.catalog.listDatabases() if d.name.startswith("cells_"))[-1]
+    table = spark.table(f"{db}.profile")
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.profile").collect()}
+    assert props["families"] == "info,meta" and props["max_versions.meta"] == "2"
+    plan = _plan(table.where(F.col("family") == "meta").select("row_key", "value"))
+    assert "PartitionFilters: [isnotnull(family" in plan and "(family#" in plan
+    assert "ReadSchema: struct<row_key:string,value:string>" in plan
