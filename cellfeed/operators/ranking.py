@@ -106,23 +106,36 @@ def group_rank(df: DataFrame, group: list[str], order: Order, name: str = "rank"
     return running_sum(ones, group, order, "_one", name).drop("_one").withColumn(name, F.col(name).cast("int"))
 
 
-def running_sum(df: DataFrame, group: list[str], order: Order, value: str, name: str,
-                split_depth: int = 1) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over the group's rows up to and including this one in
-    ``order`` (which should be total within a group)."""
+def _running(df: DataFrame, group: list[str], order: Order, value: str, name: str, split_depth: int,
+             agg, combine) -> DataFrame:
     s = with_blocks(df, group, order, split_depth)
     keys = ["_pid"] + group
     local = Window.partitionBy(*keys).orderBy(*order_columns(order)).rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("_local", F.sum(value).over(local))
+    s = s.withColumn("_local", agg(value).over(local))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (s.groupBy(*keys).agg(F.sum(value).alias("_tot"))
-              .withColumn("_before", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
+    totals = (s.groupBy(*keys).agg(agg(value).alias("_tot"))
+              .withColumn("_before", agg("_tot").over(before))
               .select(*keys, "_before"))
     return (s.join(totals, keys)
-            .withColumn(name, F.col("_before") + F.col("_local"))
+            .withColumn(name, combine(F.col("_before"), F.col("_local")))
             .drop("_pid", "_local", "_before"))
 
 
+def running_sum(df: DataFrame, group: list[str], order: Order, value: str, name: str,
+                split_depth: int = 1) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the group's rows up to and including this one in
+    ``order`` (which should be total within a group)."""
+    return _running(df, group, order, value, name, split_depth, F.sum,
+                    lambda before, local: F.coalesce(before, F.lit(0)) + local)
+
+
+def running_max(df: DataFrame, group: list[str], order: Order, value: str, name: str,
+                split_depth: int = 1) -> DataFrame:
+    """Add ``name`` = largest non-null ``value`` over the group's rows up to and including
+    this one in ``order`` (null while there is none)."""
+    return _running(df, group, order, value, name, split_depth, F.max, F.greatest)
+
+
 def _both_min(a: Column, b: Column) -> Column:
     """min(a, b), null when either is null (``least`` alone would skip the null)."""
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))

@@ -35,6 +35,7 @@ def test_running_sum_and_top2(spark, blocks):
     df = spark.createDataFrame(rows, "g string, at long, v long")
     got_sum = {(r.g, r.at): r.s for r in ranking.running_sum(
         df.fillna(0, ["v"]), ["g"], [("at", True)], "v", "s").collect()}
+    got_max = {(r.g, r.at): r.m for r in ranking.running_max(df, ["g"], [("at", True)], "v", "m").collect()}
     got_top = {(r.g, r.at): (r.m1, r.m2) for r in ranking.running_top2(
         df, ["g"], [("at", True)], "v", "m1", "m2").collect()}
     seen: dict[str, list] = {}
@@ -43,6 +44,7 @@ def test_running_sum_and_top2(spark, blocks):
         vals = [x for x in seen[g] if x is not None]
         top = sorted(vals, reverse=True)
         assert got_sum[(g, at)] == sum(vals)
+        assert got_max[(g, at)] == (max(vals) if vals else None)
         assert got_top[(g, at)] == (top[0] if top else None, top[1] if len(top) > 1 else None)
 
 
