@@ -15,7 +15,7 @@ from cellfeed.operators import feed_history as history
 from cellfeed.operators.ranking import group_rank
 from cellfeed.plans import feed_sql
 from cellfeed.plans.io import job, write_parquet
-from cellfeed.session import new_work_dir
+from cellfeed.session import keep, new_work_dir
 from cellfeed.sources.tables import read_table
 
 # DuckDB statement of every user's timeline, over the raw ``feed_actions`` table: valid calls,
@@ -214,9 +214,12 @@ def feed_apply_action_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = median_seq(spark, data_dir)
     write_parquet(feed.quarantined_actions(raw), f"{out}/quarantine")
     state = apply_action_batch(feed.valid_actions(raw), cut)
-    write_parquet(state["posts"], f"{out}/posts")
-    _write_both_ways(state["edges"], f"{out}/edges")
-    return write_parquet(state["inbox"], f"{out}/inbox")
+    # Posts and edges feed three writes and the inbox: compute each once for this job.
+    posts, edges = keep(state["posts"]), keep(state["edges"])
+    write_parquet(posts, f"{out}/posts")
+    _write_both_ways(edges, f"{out}/edges")
+    return write_parquet(feed.timelines(edges, posts).select("follower", "author", "ts", "post_key"),
+                         f"{out}/inbox")
 
 
 @job
