@@ -74,14 +74,12 @@ def byte_texts(table: pa.Table, column: str) -> list[bytes]:
     return [x or b"" for x in table.column(column).cast(pa.binary()).to_pylist()]
 
 
-def at_most_per_group(df: DataFrame, group: str, id_column: str, most: int) -> DataFrame:
-    """The rows of ``df`` with the ``most`` smallest hashes of ``id_column`` in each non-null
-    ``group``: a bounded sample found without moving the other columns."""
-    key = F.xxhash64(F.col(id_column).cast("string"))
-    keys = df.where(F.col(group).isNotNull()).select(F.col(group).alias("_group"), key.alias("_key"))
-    first = keys.withColumn("_row", F.row_number().over(Window.partitionBy("_group").orderBy("_key"))).where(F.col("_row") <= most)
-    cuts = first.groupBy("_group").agg(F.max("_key").alias("_cut"))
-    return df.join(F.broadcast(cuts), F.col(group) == F.col("_group")).where(key <= F.col("_cut")).drop("_group", "_cut")
+def sample_per_group(df: DataFrame, group: str, id_column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each non-null ``group``, or all of a smaller one: those whose hash of
+    ``id_column`` lies under the group's share. The same ids give the same sample, in any order."""
+    sizes = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("_group")).agg((F.lit(rows) / F.count(F.lit(1))).alias("_share"))
+    place = F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1 << 30)) / (1 << 30)
+    return df.join(F.broadcast(sizes), F.col(group) == F.col("_group")).where(place < F.col("_share")).drop("_group", "_share")
 
 
 def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

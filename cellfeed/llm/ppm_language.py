@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellfeed.llm.common import append_columns, at_most_per_group, byte_texts
+from cellfeed.llm.common import append_columns, byte_texts, sample_per_group
 
 ORDER = 3
 FIELDS = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -52,8 +52,8 @@ def context_costs(grams: np.ndarray, counts: np.ndarray, alphabet: np.ndarray, c
 
 
 def train(docs: DataFrame, id_column: str, text_column: str, lang_column: str, per_language: int) -> dict:
-    """Context trees from at most ``per_language`` texts of each language, chosen by hash of id."""
-    sample = (at_most_per_group(docs, lang_column, id_column, per_language)
+    """Context trees from about ``per_language`` texts of each language, chosen by hash of id."""
+    sample = (sample_per_group(docs, lang_column, id_column, per_language)
               .where(F.col(text_column).isNotNull()).select(lang_column, text_column))
 
     def count(batches):
@@ -108,7 +108,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, id_column: str = "do
     """``docs`` with ``lang_pred``, ``score`` (its share of the languages' likelihoods per 32
     bytes of text, 0 to 1) and ``bits_per_byte`` (the winner's code length).
 
-    Trained on at most ``per_language`` texts of each language of ``labelled``. A text that is null
+    Trained on about ``per_language`` texts of each language of ``labelled``. A text that is null
     or has no letter gives ``und``, 0 and null, as does every text if nothing is labelled. Languages
     of equal length go to the first by name. An input column named like a result is replaced.
     """

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellfeed.llm.common import append_columns, at_most_per_group, stored
+from cellfeed.llm.common import append_columns, sample_per_group, stored
 
 TOKEN = re.compile(r"[^\W\d_]+")
 #: Cost of a token without evidence, in the units of log-odds.
@@ -138,8 +138,8 @@ def features(segments: list[tuple[int, int, float]], tokens: int, curve: tuple[f
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, per_label: int) -> dict:
-    """Token scores and calibration from at most ``per_label`` labelled texts of either label."""
-    chosen = at_most_per_group(labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_toxic")), "_toxic", "_id", per_label)
+    """Token scores and calibration from about ``per_label`` labelled texts of either label."""
+    chosen = sample_per_group(labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_toxic")), "_toxic", "_id", per_label)
     sample = (docs.select(id_column, text_column).join(F.broadcast(chosen), F.col(id_column) == F.col("_id"))
               .select(F.coalesce(text_column, F.lit("")).alias("text"), (F.col("_toxic") > 0).cast("int").alias("toxic")))
 
@@ -183,7 +183,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, id_c
     """``docs`` with ``score`` (probability of the toxic label), ``predicted`` (1 from 0.5 on) and
     ``passages``: the surprising segments, as first token, number of tokens and surprise.
 
-    Trained on at most ``per_label`` texts of ``labelled`` for either value of ``labels``; ids
+    Trained on about ``per_label`` texts of ``labelled`` for either value of ``labels``; ids
     without a text or a label are left out. Null and empty texts have no token and get the score of
     a text without evidence. An input column named like a result is replaced.
     """
