@@ -44,26 +44,31 @@ def first_weights(vocabulary: Vocabulary) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
-def lattice(word: str, vocabulary: Vocabulary) -> list[list[tuple[int, tuple[int, ...]]]]:
-    """For each character, the pieces that end there: length and numbers. A character without a
-    piece is spelled in bytes, numbered after the pieces."""
+def lattice(word: str, vocabulary: Vocabulary, weights: list[float]) -> list[list[tuple[int, float, tuple[int, ...]]]]:
+    """For each character, the pieces that end there: length, log probability and numbers. A
+    character without a piece is spelled in bytes, numbered after the pieces."""
     text = SPACE + word
-    ending: list[list[tuple[int, tuple[int, ...]]]] = [[] for _ in text]
+    ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in text]
     for end, (length, piece) in vocabulary.matcher().iter(text):
-        ending[end].append((length, (piece,)))
+        ending[end].append((length, weights[piece], (piece,)))
     for at, found in enumerate(ending):
-        if not any(length == 1 for length, _ in found):
-            found.append((1, tuple(len(vocabulary.pieces) + b for b in text[at].encode("utf-8", "replace"))))
+        if not any(way[0] == 1 for way in found):
+            spelled = tuple(len(vocabulary.pieces) + b for b in text[at].encode("utf-8", "replace"))
+            found.append((1, sum(weights[i] for i in spelled), spelled))
     return ending
 
 
-def forward(ending: list, weights: list[float]) -> list[float]:
+def forward(ending: list) -> list[float]:
     """Log probabilities of all beginnings of a word, over all their segmentations."""
     alpha = [0.0]
     for end, found in enumerate(ending, 1):
-        ways = [alpha[end - length] + (weights[ids[0]] if len(ids) == 1 else sum(weights[i] for i in ids)) for length, ids in found]
-        top = max(ways)
-        alpha.append(top if len(ways) == 1 else top + math.log(sum(math.exp(w - top) for w in ways)))
+        if len(found) == 1:
+            length, weight, _ = found[0]
+            alpha.append(alpha[end - length] + weight)
+        else:
+            ways = [alpha[end - length] + weight for length, weight, _ in found]
+            top = max(ways)
+            alpha.append(top + math.log(sum([math.exp(w - top) for w in ways])))
     return alpha
 
 
@@ -71,14 +76,15 @@ def expected_counts(words: list[str], vocabulary: Vocabulary, weights: list[floa
     """How often each piece is used over all segmentations of ``words``, by their probability."""
     counts = [0.0] * len(weights)
     for word in words:
-        ending = lattice(word, vocabulary)
-        alpha = forward(ending, weights)
+        ending = lattice(word, vocabulary, weights)
+        alpha = forward(ending)
         behind = [0.0] * len(alpha)
         behind[-1] = 1.0
         for end in range(len(ending), 0, -1):
             if share := behind[end]:
-                for length, ids in ending[end - 1]:
-                    used = share * math.exp(alpha[end - length] + sum(weights[i] for i in ids) - alpha[end])
+                total = alpha[end]
+                for length, weight, ids in ending[end - 1]:
+                    used = share * math.exp(alpha[end - length] + weight - total)
                     behind[end - length] += used
                     for i in ids:
                         counts[i] += used
@@ -173,7 +179,7 @@ def lattice_scores(docs: DataFrame, learn: Column, vocabulary: Vocabulary | None
     ``train_tokens``, ``base_score`` (words by counts plus one) and ``score``, both as base-10
     logarithms. ``kind_column`` names the kinds of the texts to learn from. Null and empty texts are
     an end alone. With nothing to learn from, the vocabulary's ranks decide. Rows may repeat; columns
-    besides the id are left out. The pieces' first probabilities are adapted on ``first_words`` words,
+    besides the id are left out. The pieces' first probabilities are adapted on about ``first_words`` words,
     then once over all.
     """
     pieces = vocabulary or load_vocabulary()
@@ -191,13 +197,13 @@ def lattice_scores(docs: DataFrame, learn: Column, vocabulary: Vocabulary | None
                        F.count_if(count == 1), F.count_if(count > 0)).first()
     prices = Prices(np.array(totals[:len(ends)], np.int64) + ends, np.array(totals[len(ends):2 * len(ends)]), totals[-2])
     tokens, distinct = sum(totals[:len(ends)]) + int(ends.sum()), totals[-1] + int(ends.sum() > 0)
-    weights = learn_pieces(words.where(count > 0), pieces, first_words)
+    weights = learn_pieces(words.where(count > 0), pieces, first_words, distinct)
 
     def make():
         known = weights.tolist()
 
         def price(part: pa.Table) -> dict:
-            by_pieces = np.array([forward(lattice(w.decode("utf-8", "replace"), pieces), known)[-1] for w in part.column("word").to_pylist()])
+            by_pieces = np.array([forward(lattice(w.decode("utf-8", "replace"), pieces, known))[-1] for w in part.column("word").to_pylist()])
             counts = np.stack([part.column(n).to_numpy() for n in names], axis=1)
             scores = prices.of(counts, by_pieces).astype(np.float32)
             return {"total": pa.array(counts.sum(1)), "scores": pa.FixedSizeListArray.from_arrays(scores.ravel(), len(names)).cast(pa.list_(pa.float32()))}
@@ -230,10 +236,11 @@ def lattice_scores(docs: DataFrame, learn: Column, vocabulary: Vocabulary | None
     return table.where("word is null").groupBy("block").cogroup(lists.groupBy("word_block")).applyInArrow(add_up, schema)
 
 
-def learn_pieces(words: DataFrame, vocabulary: Vocabulary, first_words: int) -> np.ndarray:
+def learn_pieces(words: DataFrame, vocabulary: Vocabulary, first_words: int, distinct: int) -> np.ndarray:
     """Log probabilities of pieces, bytes and the end, from every distinct training word."""
     weights = first_weights(vocabulary)
-    early = [r["word"].decode("utf-8", "replace") for r in words.orderBy(F.xxhash64("word")).limit(first_words).collect()]
+    share = F.lit(first_words << 30) / F.lit(max(distinct, 1))
+    early = [r["word"].decode("utf-8", "replace") for r in words.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < share).select("word").collect()]
     for _ in range(4 if early else 0):
         weights = reweighted(expected_counts(early, vocabulary, weights.tolist()), len(early) / 100)
     if not early:
