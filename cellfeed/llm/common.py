@@ -13,8 +13,11 @@ from pyspark.sql import types as T
 from cellfeed.session import new_work_dir
 from cellfeed.sources.tables import table_path
 
-#: Bytes of input that one call of a mapped function gets at most, beyond its last record batch.
-CHUNK_BYTES = 8 << 20
+#: Bytes of input that one call of a mapped function gets at most, beyond its last rows.
+CHUNK_BYTES = 4 << 20
+#: Rows by which chunks grow, and entries that a task's caches of words keep.
+SLICE_ROWS = 256
+CACHED_WORDS = 150_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,15 +57,15 @@ def append_columns(df: DataFrame, make: Callable[[], Callable[[pa.Table], dict]]
             added = compute(table)
             columns = [table.column(n) for n in names] + [added[f.name] for f in fields]
             out = pa.Table.from_arrays(columns, names=names + [f.name for f in fields])
-            yield from out.to_batches(max_chunksize=4096)
+            yield from out.to_batches()
 
         for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-                size += batch.nbytes
-            if size >= chunk_bytes:
-                yield from flush()
-                held, size = [], 0
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                held.append(batch.slice(at, SLICE_ROWS))
+                size += held[-1].nbytes
+                if size >= chunk_bytes:
+                    yield from flush()
+                    held, size = [], 0
         if held:
             yield from flush()
 
@@ -82,6 +85,12 @@ def sample_per_group(df: DataFrame, group: str, id_column: str, rows: int) -> Da
     return df.join(F.broadcast(sizes), F.col(group) == F.col("_group")).where(place < F.col("_share")).drop("_group", "_share")
 
 
+def sample_rows(df: DataFrame, id_column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all of a smaller table, chosen by a hash of ``id_column``."""
+    share = rows / max(df.count(), 1)
+    return df.where(F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1 << 30)) < share * (1 << 30))
+
+
 def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """``df`` with gapless numbers from 0 in each ``group``, by ``order`` within hashed chunks.
 

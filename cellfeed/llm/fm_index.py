@@ -180,7 +180,7 @@ def merged_spans(text: bytes, inside: np.ndarray) -> list[dict]:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
-                       item_text: str = "text", window: int = 10, shard_bytes: int = 8 << 20, most_items: int = 100_000) -> DataFrame:
+                       item_text: str = "text", window: int = 10, shard_bytes: int = 6 << 20, most_items: int = 100_000) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside any occurrence of a test window),
     ``item_ids`` (items with occurring windows, sorted) and ``spans`` (merged character spans of
     the hit words).

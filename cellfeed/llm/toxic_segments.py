@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellfeed.llm.common import append_columns, sample_per_group, stored
+from cellfeed.llm.common import CACHED_WORDS, append_columns, sample_rows, stored
 
 TOKEN = re.compile(r"[^\W\d_]+")
 #: Cost of a token without evidence, in the units of log-odds.
 DRIFT = 0.02
+#: Least log-odds that count as evidence: slight leanings of common words would add up in long texts.
+LEAST_SCORE = 1.0
 #: Shortest and longest beginning of a token that has a score of its own.
 LEAST_STEM, MOST_STEM = 4, 10
 
@@ -51,19 +53,19 @@ def token_scores(tokens: DataFrame, toxic_texts: int, clean_texts: int, common:
     begun = begun.select(F.expr("left(token, k)").alias("stem"), "token", F.least("toxic", F.lit(1)).alias("toxic"), F.least("clean", F.lit(1)).alias("clean"))
     kinds = tokens.agg(F.sum(F.least("toxic", F.lit(1))), F.sum(F.least("clean", F.lit(1)))).first()
     stems = (begun.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .select("stem", log_odds(F.col("toxic"), F.col("clean"), kinds[0] or 0, kinds[1] or 0).alias("score"), "toxic").where("score > 0 and toxic >= 5").toPandas())
+             .select("stem", log_odds(F.col("toxic"), F.col("clean"), kinds[0] or 0, kinds[1] or 0).alias("score"), "toxic").where((F.col("score") >= LEAST_SCORE) & (F.col("toxic") >= 5)).toPandas())
     known = dict(zip(stems["stem"], stems["score"]))
     own = log_odds(F.col("toxic"), F.col("clean"), toxic_texts, clean_texts)
     whole = (tokens.withColumn("score", own).where(F.col("toxic") + F.col("clean") >= common)
              .select("token", "score").toPandas())
-    return known, {t: x if x > 0 else -DRIFT for t, x in zip(whole["token"], whole["score"]) if x > 0 or any(t[:k] in known for k in range(LEAST_STEM, MOST_STEM + 1))}
+    return known, {t: x if x >= LEAST_SCORE else -DRIFT for t, x in zip(whole["token"], whole["score"]) if x >= LEAST_SCORE or any(t[:k] in known for k in range(LEAST_STEM, MOST_STEM + 1))}
 
 
 class TokenScores(dict):
     """Scores of tokens: their own, else that of their best beginning, looked up when first met.
     It forgets them after ``most`` tokens, to be looked up anew."""
 
-    def __init__(self, scores: tuple[dict[str, float], dict[str, float]], most: int = 500_000) -> None:
+    def __init__(self, scores: tuple[dict[str, float], dict[str, float]], most: int = CACHED_WORDS) -> None:
         super().__init__()
         self.stems, self.whole = scores
         self.most = most
@@ -137,11 +139,13 @@ def features(segments: list[tuple[int, int, float]], tokens: int, curve: tuple[f
     return [1.0, 1.0, float(np.log1p(np.exp(np.clip(surprise(segments, tokens, curve), -30, 30))).max()), float(np.log1p(each.sum()))]
 
 
-def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, per_label: int) -> dict:
-    """Token scores and calibration from about ``per_label`` labelled texts of either label."""
-    chosen = sample_per_group(labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_toxic")), "_toxic", "_id", per_label)
+def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, rows: int) -> dict:
+    """Token scores and calibration from about ``rows`` labelled texts, with the labels in their own proportion.
+    Equal texts count once, else the words of a copied text would pass for common ones."""
+    chosen = sample_rows(labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_toxic")).where(F.col(label_column).isNotNull()), "_id", rows)
     sample = (docs.select(id_column, text_column).join(F.broadcast(chosen), F.col(id_column) == F.col("_id"))
-              .select(F.coalesce(text_column, F.lit("")).alias("text"), (F.col("_toxic") > 0).cast("int").alias("toxic")))
+              .select(F.coalesce(text_column, F.lit("")).alias("text"), (F.col("_toxic") > 0).cast("int").alias("toxic"))
+              .distinct())
 
     def count(batches):
         for batch in batches:
@@ -179,15 +183,15 @@ def scored(text: str, known: TokenScores) -> tuple[list[tuple[int, int, float]],
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", per_label: int = 10_000) -> DataFrame:
+                   label_column: str = "toxic", sample: int = 30_000) -> DataFrame:
     """``docs`` with ``score`` (probability of the toxic label), ``predicted`` (1 from 0.5 on) and
     ``passages``: the surprising segments, as first token, number of tokens and surprise.
 
-    Trained on about ``per_label`` texts of ``labelled`` for either value of ``labels``; ids
+    Trained on about ``sample`` rows of ``labels`` with their texts in ``labelled``; ids
     without a text or a label are left out. Null and empty texts have no token and get the score of
     a text without evidence. An input column named like a result is replaced.
     """
-    model = train(labelled, labels, id_column, text_column, label_column, per_label)
+    model = train(labelled, labels, id_column, text_column, label_column, sample)
 
     def make():
         known = TokenScores(model["scores"])

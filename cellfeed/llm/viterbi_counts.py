@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cellfeed.llm.common import append_columns
+from cellfeed.llm.common import CACHED_WORDS, append_columns
 from cellfeed.llm.pieces import SPACE, Vocabulary, load_vocabulary
 
 #: Spaces with the word after them; no piece goes on from a word into the next space.
@@ -25,7 +25,7 @@ UNKNOWN_PENALTY = 10.0
 class PieceCounts(dict):
     """Number of pieces of a segment, forgotten and recomputed after ``most`` segments."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 500_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, most: int = CACHED_WORDS) -> None:
         super().__init__()
         self.matches = vocabulary.matcher().iter
         self.scores, self.most = vocabulary.scores, most
