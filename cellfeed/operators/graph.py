@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellfeed.operators.components import star_links
 from cellfeed.operators.skew import salted_join
 from cellfeed.session import work_root
 
@@ -37,29 +38,12 @@ def two_hop_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
             .select("user", F.col("rank").cast("int"), "candidate", "score"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Components of the undirected graph: user, component (smallest id in byte order), size.
-
-    Each round every node takes the smallest label among itself and its neighbours; rounds
-    stop when no label changes, after at most the graph's diameter rounds.
-    """
-    und = (edges.select(F.col("follower").alias("src"), F.col("author").alias("dst"))
-           .unionByName(edges.select(F.col("author").alias("src"), F.col("follower").alias("dst")))
-           .distinct().persist())
-    labels = _cut(und.select(F.col("src").alias("user")).distinct().withColumn("label", F.col("user")))
-    for i in range(max_rounds):
-        offered = (und.join(labels.withColumnRenamed("user", "src"), "src")
-                   .groupBy(F.col("dst").alias("user")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, "user", "left")
-               .select("user", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("moved")))
-        new = _cut(new)
-        changed = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user", F.col("label").alias("component"), "size")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of the undirected graph: user, component (smallest id in byte order), size."""
+    users = edges.select(F.col("follower").alias("user")).union(edges.select("author")).where("user is not null").distinct()
+    labels = (users.join(star_links(edges, "follower", "author").withColumnRenamed("node", "user"), "user", "left")
+              .select("user", F.coalesce("root", "user").alias("component")))
+    return labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("user", "component", "size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
@@ -94,6 +78,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {delta} after {max_rounds} rounds")
     return ranks.select("user", "score")
 
 

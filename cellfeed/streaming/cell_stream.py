@@ -77,20 +77,20 @@ def _deletes_view(row_del: DataFrame, col_del: DataFrame) -> DataFrame:
             .unionByName(col_del.withColumn("kind", F.lit("column"))))
 
 
-def surviving(spark: SparkSession, state: str, families: DataFrame, upto: int) -> DataFrame:
+def surviving(spark: SparkSession, state: str, families: DataFrame, upto: int, compacting: bool = False) -> DataFrame:
     """Accepted versions not hidden by a later delete, as of batch ``upto``."""
-    puts = read_state(spark, state, "puts", PUTS, merge_puts, upto)
-    row_del = read_state(spark, state, "row_del", ROW_DEL, merge_row_del, upto)
-    col_del = read_state(spark, state, "col_del", COL_DEL, merge_col_del, upto)
+    puts = read_state(spark, state, "puts", PUTS, merge_puts, upto, compacting)
+    row_del = read_state(spark, state, "row_del", ROW_DEL, merge_row_del, upto, compacting)
+    col_del = read_state(spark, state, "col_del", COL_DEL, merge_col_del, upto, compacting)
     return cells.apply_deletes(puts, _deletes_view(row_del, col_del))
 
 
 def _compact_puts(spark: SparkSession, state: str, families: DataFrame, batch_id: int, every: int) -> None:
     if every <= 0 or (batch_id + 1) % every:
         return
-    marks = {r["log"]: r["seq"] for r in read_state(spark, state, "marks", MARKS, merge_marks, batch_id).collect()}
+    marks = {r["log"]: r["seq"] for r in read_state(spark, state, "marks", MARKS, merge_marks, batch_id, True).collect()}
     settled = min(marks.get("put") or -1, marks.get("delete") or -1)
-    alive = surviving(spark, state, families, batch_id)
+    alive = surviving(spark, state, families, batch_id, compacting=True)
     ranked = cells.retain_versions(alive, families).select(*cells.VERSION, F.lit(True).alias("_kept"))
     keep = (alive.join(ranked, cells.VERSION, "left")
             .where(F.col("_kept").isNotNull() | (F.col("seq") > F.lit(settled)))

@@ -2,9 +2,9 @@
 
 Progress lives in the query checkpoint (offsets for a broker source, the file log for a
 folder source) instead of consumer auto-commit, so a restarted job resumes where the last
-committed micro-batch ended. A redelivered record repeats its topic, partition, offset and
-timestamp; dropping duplicates on those, under a watermark on the timestamp, lets the
-dedup state expire instead of growing forever.
+committed micro-batch ended. A redelivered record repeats its topic, partition and offset.
+Micro-batches append what they read, and repeats drop when the batches are merged on reading: no
+record is lost however late it comes, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cellfeed.operators import messages
 from cellfeed.sources.tables import TOPIC_RECORDS
 from cellfeed.streaming.runner import run_available
 
-DEDUP_KEYS = ["topic", "partition", "offset", "_event_time"]
+RECORD = ["topic", "partition", "offset"]
 
 
 def topic_stream(spark: SparkSession, source: str, fmt: str = "kafka", options: dict[str, str] | None = None,
@@ -32,12 +32,14 @@ def topic_stream(spark: SparkSession, source: str, fmt: str = "kafka", options:
     return reader.schema(TOPIC_RECORDS).load(source)
 
 
-def unique_records(records: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Each record once. The append time (wall-clock, read as UTC) is the event time whose
-    watermark expires the dedup state ``delay`` after it."""
-    with_time = records.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
-    return (with_time.withWatermark("_event_time", delay).dropDuplicates(DEDUP_KEYS)
-            .drop("_event_time"))
+def append_batches(records: DataFrame, root: str, name: str) -> DataFrame:
+    """Append each micro-batch of ``records`` to a table under ``root`` until the available input is
+    consumed, and return the table with each record once. A batch run again replaces itself."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(RECORD).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+
+    run_available(records.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
+    return records.sparkSession.read.schema(records.schema).parquet(f"{root}/{name}").dropDuplicates(RECORD)
 
 
 def consume(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
@@ -45,31 +47,15 @@ def consume(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
 
     Records whose value is not valid UTF-8 are also written to a quarantine table.
     """
-    decoded = messages.decoded(unique_records(records))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.drop("value_ok").write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
-        (batch.where(~F.col("value_ok")).drop("value_ok")
-         .write.mode("overwrite").parquet(f"{root}/undecodable/batch_id={batch_id}"))
-        batch.unpersist()
-
-    run_available(decoded.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/records").drop("batch_id")
+    unique = append_batches(messages.decoded(records), root, "records")
+    unique.where(~F.col("value_ok")).drop("value_ok").write.mode("overwrite").parquet(f"{root}/undecodable")
+    return unique.drop("value_ok")
 
 
 def running_key_counts(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Records per (topic, key), null keys as their own group, each record counted once."""
-    counts = (unique_records(records)
-              .select("topic", decode_int32(F.col("key")).alias("key"))
-              .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("count")))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(on_batch), f"{root}/checkpoint")
-    changes = spark.read.parquet(f"{root}/changes")
-    return changes.groupBy("topic", "key").agg(F.max_by("count", "batch_id").alias("count"))
+    keys = append_batches(records.select(*RECORD, decode_int32(F.col("key")).alias("key")), root, "keys")
+    return keys.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def publish_stream(spark: SparkSession, rows: DataFrame, key: str, value: str, topic: str, target: str,

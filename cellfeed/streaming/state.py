@@ -44,9 +44,13 @@ def write_delta(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 
 
 def read_state(spark: SparkSession, root: str, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame],
-               upto: int | None = None) -> DataFrame:
-    """Merged state from the newest base and the deltas after it (up to batch ``upto``)."""
-    bases = [v for v in _numbered_dirs(spark, f"{root}/{name}/base", "v=") if upto is None or v <= upto]
+               upto: int | None = None, compacting: bool = False) -> DataFrame:
+    """Merged state from the newest base and the deltas after it (up to batch ``upto``).
+
+    ``compacting`` leaves out a base of batch ``upto`` itself: a batch that is run again after a
+    stop writes that base anew and must not read it."""
+    bases = [v for v in _numbered_dirs(spark, f"{root}/{name}/base", "v=")
+             if upto is None or v < upto or (v == upto and not compacting)]
     base_v = bases[-1] if bases else -1
     deltas = [b for b in _numbered_dirs(spark, f"{root}/{name}/delta", "batch_id=")
               if b > base_v and (upto is None or b <= upto)]
@@ -66,7 +70,7 @@ def compact(spark: SparkSession, root: str, name: str, schema: StructType, merge
     """Every ``every`` batches, fold the base and the deltas up to ``batch_id`` into a new base."""
     if every <= 0 or (batch_id + 1) % every:
         return
-    state = read_state(spark, root, name, schema, merge, upto=batch_id)
+    state = read_state(spark, root, name, schema, merge, upto=batch_id, compacting=True)
     state.write.mode("overwrite").parquet(f"{root}/{name}/base/v={batch_id}")
 
 
