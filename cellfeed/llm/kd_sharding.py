@@ -84,6 +84,8 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], weight: Column, gr
             n = open_nodes[r["shard"]]
             k = max(range(len(names)), key=lambda d: (r[2 * d + 3] - r[2 * d + 2]) / widths[d])
             cuts.append(Cut(r["shard"], n, k, r[2 * k + 2], r[2 * k + 3], r["w"] * (n // 2) / n, slack * total / count))
+        if not cuts:
+            break
         _search(inside, cuts)
         table = _table(placed, "_node, _dimension, _k1, _k2, _k3, _left",
                        [(c.node, c.dimension, *c.key, c.shards // 2) for c in cuts])
