@@ -68,7 +68,7 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], weight: Column, gr
     names = list(dimensions)
     rows = docs.drop("shard").withColumns({
         "_values": F.array(*[F.coalesce(c, F.lit(0)).cast("long") for c in dimensions.values()]),
-        "_weight": F.coalesce(weight, F.lit(0)).cast("double"), "_group": group.cast("long"), "_row": row.cast("long")})
+        "_weight": F.coalesce(weight, F.lit(0)).cast("double"), "_group": group.cast("long"), "_row": row.cast("long"), "shard": F.lit(0)})
     rows = stored(rows, "shard-points")
     total = rows.agg(F.sum("_weight")).first()[0] or 0.0
     count = shards or max(1, math.ceil(total / target_weight))
@@ -76,7 +76,7 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], weight: Column, gr
     bounds = [c for pair in spans for c in pair]
     overall = rows.agg(*bounds).first()
     widths = [max(1, (overall[2 * k + 1] or 0) - (overall[2 * k] or 0)) for k in range(len(names))]
-    placed, open_nodes = rows.withColumn("shard", F.lit(0)), {0: count}
+    placed, open_nodes = rows, {0: count}
     while open_nodes := {node: n for node, n in open_nodes.items() if n > 1}:
         inside = placed.join(F.broadcast(_table(placed, "_node", [(n,) for n in open_nodes])), F.col("shard") == F.col("_node"), "left_semi")
         cuts = []
