@@ -25,7 +25,7 @@ UNKNOWN_PENALTY = 10.0
 class PieceCounts(dict):
     """Number of pieces of a segment, forgotten and recomputed after ``most`` segments."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = CACHED_WORDS) -> None:
+    def __init__(self, vocabulary: Vocabulary, most: int = 3 * CACHED_WORDS) -> None:
         super().__init__()
         self.matches = vocabulary.matcher().iter
         self.scores, self.most = vocabulary.scores, most
