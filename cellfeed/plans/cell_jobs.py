@@ -260,3 +260,18 @@ def cell_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_row.groupBy("tbl", "family", "qualifier").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("v").cast("long").alias("versions"),
         F.sum("b").cast("long").alias("bytes"))
+
+
+@job
+def station_readings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, measure and UTC day of all readings ever put: numbers, other values, and the
+    lowest, highest and mean number. The last put of one (station, measure, time) is its reading."""
+    puts = read_table(spark, data_dir, "cell_puts").where("tbl = 'station' AND family = 'info'")
+    readings = puts.groupBy("row_key", "qualifier", "ts").agg(F.max_by("value", "seq").alias("value"))
+    text = F.trim("value")
+    number = F.when(text.rlike(r"^-?[0-9]+([.][0-9]+)?\z"), text.cast("double"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86_400_000).cast("int"))
+    return (readings.select("row_key", "qualifier", day.alias("day"), number.alias("number"))
+            .groupBy("row_key", "qualifier", "day")
+            .agg(F.count("number").alias("readings"), F.count_if(F.col("number").isNull()).alias("rejected"),
+                 F.min("number").alias("low"), F.max("number").alias("high"), F.avg("number").alias("mean")))

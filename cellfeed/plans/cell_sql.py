@@ -142,3 +142,16 @@ SELECT tbl, family, qualifier, count(DISTINCT row_key) AS rows, count(*) AS vers
        CAST(sum(octet_length(encode(value))) AS BIGINT) AS bytes
 FROM store GROUP BY ALL
 """
+
+STATION_READINGS_DAILY_SQL = r"""
+WITH readings AS (
+    SELECT row_key, qualifier, ts, trim(arg_max(value, seq), ' ') AS value
+    FROM cell_puts WHERE tbl = 'station' AND family = 'info' GROUP BY ALL),
+numbers AS (
+    SELECT row_key, qualifier, CAST(epoch_ms(ts) AS DATE) AS day,
+           CASE WHEN regexp_full_match(value, '-?[0-9]+([.][0-9]+)?') THEN CAST(value AS DOUBLE) END AS number
+    FROM readings)
+SELECT row_key, qualifier, day, count(number) AS readings, count(*) - count(number) AS rejected,
+       min(number) AS low, max(number) AS high, avg(number) AS mean
+FROM numbers GROUP BY ALL
+"""

@@ -39,7 +39,7 @@ def append_batches(records: DataFrame, root: str, name: str) -> DataFrame:
         batch.dropDuplicates(RECORD).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 
     run_available(records.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
-    return records.sparkSession.read.schema(records.schema).parquet(f"{root}/{name}").dropDuplicates(RECORD)
+    return records.sparkSession.read.schema(records.schema).parquet(f"{root}/{name}").dropDuplicates(RECORD).drop("batch_id")
 
 
 def consume(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
