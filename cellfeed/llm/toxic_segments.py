@@ -143,9 +143,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
     """Token scores and calibration from about ``rows`` labelled texts, with the labels in their own proportion.
     Equal texts count once, else the words of a copied text would pass for common ones."""
     chosen = sample_rows(labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_toxic")).where(F.col(label_column).isNotNull()), "_id", rows)
-    sample = (docs.select(id_column, text_column).join(F.broadcast(chosen), F.col(id_column) == F.col("_id"))
-              .select(F.coalesce(text_column, F.lit("")).alias("text"), (F.col("_toxic") > 0).cast("int").alias("toxic"))
-              .distinct())
+    sample = stored(docs.select(id_column, text_column).join(F.broadcast(chosen), F.col(id_column) == F.col("_id"))
+                    .select(F.coalesce(text_column, F.lit("")).alias("text"), (F.col("_toxic") > 0).cast("int").alias("toxic"))
+                    .distinct(), "labelled-texts")
 
     def count(batches):
         for batch in batches:
