@@ -20,28 +20,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellfeed.operators.skew import lookup_join
+
 ROW = ["tbl", "row_key"]
 COLUMN = ["tbl", "row_key", "family", "qualifier"]
 VERSION = COLUMN + ["ts"]
 CELL_COLUMNS = ["tbl", "row_key", "family", "qualifier", "ts", "value"]
 
-# Declared families are catalog metadata, one row per (table, family); above this many rows
-# the declarations are joined with a shuffle instead of being broadcast.
-BROADCAST_FAMILIES_LIMIT = 100_000
-
 
-def _families_side(families: DataFrame) -> DataFrame:
-    fams = families.select("tbl", "family", "max_versions").dropDuplicates(["tbl", "family"])
-    if fams.count() <= BROADCAST_FAMILIES_LIMIT:
-        return F.broadcast(fams)
-    return fams
+def _declared(families: DataFrame) -> DataFrame:
+    return families.select("tbl", "family", "max_versions").dropDuplicates(["tbl", "family"])
 
 
 def split_puts(puts: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) puts by whether (tbl, family) is declared, case-sensitively."""
-    fams = _families_side(families).select("tbl", "family")
-    accepted = puts.join(fams, ["tbl", "family"], "left_semi")
-    rejected = puts.join(fams, ["tbl", "family"], "left_anti")
+    fams = _declared(families).select("tbl", "family")
+    accepted = lookup_join(puts, fams, ["tbl", "family"], "left_semi")
+    rejected = lookup_join(puts, fams, ["tbl", "family"], "left_anti")
     return accepted, rejected
 
 
@@ -60,7 +55,7 @@ def apply_deletes(versions: DataFrame, deletes: DataFrame) -> DataFrame:
                .groupBy(*ROW).agg(F.max("seq").alias("_row_del")))
     col_del = (deletes.where(F.col("kind") == F.lit("column"))
                .groupBy(*COLUMN).agg(F.max("seq").alias("_col_del")))
-    return (versions.join(row_del, ROW, "left").join(col_del, COLUMN, "left")
+    return (lookup_join(versions, row_del, ROW, "left").join(col_del, COLUMN, "left")
             .where((F.col("_row_del").isNull() | (F.col("seq") > F.col("_row_del")))
                    & (F.col("_col_del").isNull() | (F.col("seq") > F.col("_col_del"))))
             .drop("_row_del", "_col_del"))
@@ -78,12 +73,11 @@ def retain_versions(versions: DataFrame, families: DataFrame, default_limit: int
     None. The largest declared limit is also applied as a literal so Catalyst can cut each
     column to that many rows before the shuffle.
     """
-    fams = _families_side(families)
     cap = families.agg(F.max("max_versions")).first()[0] or 0
     if default_limit is not None:
         cap = max(cap, default_limit)
     how = "inner" if default_limit is None else "left"
-    limited = versions.join(fams, ["tbl", "family"], how)
+    limited = lookup_join(versions, _declared(families), ["tbl", "family"], how)
     if default_limit is not None:
         limited = limited.withColumn("max_versions", F.coalesce("max_versions", F.lit(default_limit)))
     return (limited.withColumn("version", version_rank())
@@ -116,7 +110,7 @@ def merge_puts(existing: DataFrame, batch_puts: DataFrame, families: DataFrame)
 
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove every cell of the rows in ``keys`` (tbl, row_key); unknown keys are ignored."""
-    return cells.join(keys.select(*ROW).distinct(), ROW, "left_anti")
+    return lookup_join(cells, keys.select(*ROW).distinct(), ROW, "left_anti")
 
 
 def delete_columns(cells: DataFrame, targets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfeed.operators.skew import salted_join
+from cellfeed.operators.skew import lookup_join
 
 # The three call kinds of the feed.
 VALID_ACTIONS = ("publish", "follow", "unfollow")
@@ -143,7 +143,7 @@ def edge_decisions(valid: DataFrame) -> DataFrame:
                   F.max("seq").alias("last_seq"),
                   F.min("seq").alias("first_seq")))
     last_wipe = wipes(valid).groupBy("follower").agg(F.max("seq").alias("wipe_seq"))
-    return (named.join(last_wipe, "follower", "left")
+    return (lookup_join(named, last_wipe, "follower", "left")
             .withColumn("live", (F.col("last_action") == F.lit("follow"))
                         & (F.col("wipe_seq").isNull() | (F.col("wipe_seq") < F.col("last_seq"))))
             .drop("wipe_seq"))
@@ -177,10 +177,10 @@ def timelines(edges: DataFrame, post_df: DataFrame, n: int = INBOX_VERSIONS) ->
 
     Ranking happens before the join (Catalyst will not push a window below it), so the
     fan-out join carries at most n rows per author on the post side; a heavily followed
-    author's edges are spread over many tasks by salting (see :mod:`cellfeed.operators.skew`).
+    author's edges are split over many tasks (see :mod:`cellfeed.operators.skew`).
     """
     recent = newest_posts(post_df, n).select("author", "ts", "content", "post_key")
-    joined = salted_join(edges.select("follower", "author"), recent, "author", ["follower"])
+    joined = lookup_join(edges.select("follower", "author"), recent, "author")
     return joined.select("follower", "author", "ts", "content", "post_key")
 
 

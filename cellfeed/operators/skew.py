@@ -1,6 +1,12 @@
 """Joins that split hot keys across tasks.
 
-A key holding a large share of one side's rows (a popular author's followers) would put all
+:func:`lookup_join` is for a side with few rows for each key. Such a side is mostly an aggregate by
+that key, whose partitioning the join would reuse; then neither side can be split. Dealing
+it out anew gives both sides a shuffle of their own, and adaptive execution splits every partition that
+turns out too large, whatever its keys are.
+
+:func:`salted_join` is for joins whose output is much larger than their input, which sizes of shuffled
+partitions do not show. A key holding a large share of one side's rows (a popular author's followers) would put all
 of them in one join task. The ``1 / fraction`` keys with most rows (above a floor) are found
 with one partial aggregate and a bounded top-k in the same query; every key left out holds
 less than ``fraction`` of the rows, and the list is short enough to broadcast. Rows of a hot key on the big side are spread over ``salts`` buckets by a hash of
@@ -23,6 +29,12 @@ def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def lookup_join(big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """``big.join(small, key, how)`` where adaptive execution can split the rows of ``big``; ``how``
+    is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    return big.join(small.hint("rebalance"), key, how)
+
+
 def hot_keys(df: DataFrame, key: str | list[str], fraction: float | None = None,
              min_rows: int | None = None) -> DataFrame:
     """The ``1 / fraction`` keys of ``df`` with most rows, among keys with at least

@@ -47,8 +47,8 @@ def write_store_tables(spark: SparkSession, store: DataFrame, families: DataFram
     partition of that write.
     """
     staged = write_parquet(store.select(*cells.CELL_COLUMNS)
-                           .repartition("tbl", "family")
-                           .sortWithinPartitions("row_key", "qualifier", F.col("ts").desc()),
+                           .repartitionByRange("tbl", "family", "row_key", "qualifier")
+                           .sortWithinPartitions("tbl", "family", "row_key", "qualifier", F.col("ts").desc()),
                            f"{out_dir}/_staged", partition_by=["tbl"])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out_dir}/{database}'")
     # The declarations are catalog metadata: one short list per table.

@@ -13,6 +13,7 @@ from cellfeed.functions.quantiles import median_distinct
 from cellfeed.operators import feed
 from cellfeed.operators import feed_history as history
 from cellfeed.operators.ranking import group_rank
+from cellfeed.operators.skew import lookup_join
 from cellfeed.plans import feed_sql
 from cellfeed.plans.io import job, write_parquet
 from cellfeed.session import keep, new_work_dir
@@ -88,9 +89,9 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_both_ways(edges: DataFrame, out: str) -> DataFrame:
     """Write an edge set clustered by follower (followees) and by author (fans)."""
-    by_follower = write_parquet(edges.repartitionByRange("follower").sortWithinPartitions("follower", "author"),
+    by_follower = write_parquet(edges.repartitionByRange("follower", "author").sortWithinPartitions("follower", "author"),
                                 f"{out}/by_follower")
-    write_parquet(edges.repartitionByRange("author").sortWithinPartitions("author", "follower"),
+    write_parquet(edges.repartitionByRange("author", "follower").sortWithinPartitions("author", "follower"),
                   f"{out}/by_author")
     return by_follower
 
@@ -129,7 +130,7 @@ def feed_purge_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox of every pair ever followed, less the pairs whose last call unfollows them."""
     valid = _valid(spark, data_dir)
     recent = feed.newest_posts(feed.posts(valid)).select("author", "ts", "post_key")
-    inbox = feed.follow_edges(valid).select("follower", "author").join(recent, "author")
+    inbox = lookup_join(feed.follow_edges(valid).select("follower", "author"), recent, "author")
     removed = feed.edge_decisions(valid).where(~F.col("live")).select("follower", "author")
     return (inbox.join(removed, ["follower", "author"], "left_anti")
             .select("follower", "author", "ts", "post_key"))
@@ -143,7 +144,7 @@ def author_posts(post_df: DataFrame, requests: DataFrame, match: str = "exact")
     """
     req = requests.select(F.col("request")).distinct()
     if match == "exact":
-        hits = req.join(post_df, req["request"] == post_df["author"])
+        hits = lookup_join(post_df.withColumn("request", F.col("author")), req, "request")
     elif match == "substring":
         hits = req.join(post_df, F.lower(post_df["post_key"]).contains(
             F.lower(F.concat(req["request"], F.lit("_")))))

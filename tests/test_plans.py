@@ -3,7 +3,10 @@ before the shuffle, and no plan evaluates Python per row or pairs every row with
 
 from __future__ import annotations
 
-from cellfeed.operators import feed
+import pytest
+from pyspark.sql import functions as F
+
+from cellfeed.operators import cells, feed, skew
 from cellfeed.plans import cell_jobs, feed_jobs, message_jobs, text_jobs
 from cellfeed.sources.tables import read_table
 
@@ -44,36 +47,76 @@ def test_no_python_or_cartesian_in_batch_jobs(spark, small):
         assert not any(f in plan for f in FORBIDDEN), job.__name__
 
 
-def test_hot_author_join_is_split(spark, monkeypatch):
-    # Made-up graph: one author holds most follow edges.
-    from pyspark.sql import functions as F
+@pytest.fixture
+def small_splits(spark):
+    """Settings under which adaptive execution treats small test data as it does large tables."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _hot(share: int, name: str):
+    """A key that ``share`` tenths of the ids have, and 50 others."""
+    return F.when(F.col("id") % 10 < share, F.lit(name)).otherwise((F.col("id") % 50).cast("string"))
+
 
-    from cellfeed.operators import skew
+def _hot_author(spark):
+    """Made-up graph in which one author has most followers, and posts of all authors."""
+    edges = spark.range(0, 20000, 1, 8).select(F.col("id").cast("string").alias("follower"), _hot(7, "777").alias("author"))
+    posts = spark.range(250).select(F.when(F.col("id") < 5, F.lit("777")).otherwise((F.col("id") % 50).cast("string")).alias("author"),
+                                    F.col("id").alias("ts"), F.lit("x").alias("content"), F.col("id").alias("seq"))
+    return edges, posts.withColumn("post_key", feed.post_key(F.col("author"), F.col("ts")))
 
-    edges = spark.range(20000).select(
-        F.col("id").cast("string").alias("follower"),
-        F.when(F.col("id") % 10 < 7, F.lit("777")).otherwise((F.col("id") % 50).cast("string")).alias("author"))
-    posts = spark.range(200).select(
-        (F.col("id") % 50).cast("string").alias("author"), F.col("id").alias("ts"),
-        F.lit("x").alias("content"), F.col("id").alias("seq")).unionByName(
-        spark.range(5).select(F.lit("777").alias("author"), F.col("id").alias("ts"), F.lit("y").alias("content"),
-                              F.col("id").alias("seq"))).withColumn(
-        "post_key", feed.post_key(F.col("author"), F.col("ts")))
-    plain = sorted(map(tuple, feed.timelines(edges, posts).collect()))
+
+def test_hot_author_join_is_split(spark, small_splits):
+    edges, posts = _hot_author(spark)
+    result = feed.timelines(edges, posts)
+    rows = result.collect()
+    assert len(rows) == 20000 * 2 and {r.ts for r in rows if r.author == "777"} == {3, 4}
+    assert "skew=true" in _plan(result)
+
+
+def test_hot_follower_join_is_split(spark, small_splits):
+    calls = spark.range(0, 20000, 1, 8).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 100 == 99, F.lit("unfollow")).otherwise(F.lit("follow")).alias("action"), _hot(7, "777").alias("uid"),
+        F.when(F.col("id") % 100 == 99, F.array().cast("array<string>")).otherwise(F.array(F.col("id").cast("string"))).alias("targets"))
+    result = feed.live_edges(calls)
+    assert {r.last_seq for r in result.where("follower = '777'").collect()} == {i for i in range(20000) if i % 10 < 7}
+    assert result.count() < 20000 and result.collect() and "skew=true" in _plan(result)
+
+
+def test_wide_row_join_is_split(spark, small_splits):
+    ids = spark.range(0, 20000, 1, 8)
+    versions = ids.select((F.col("id") % 2).cast("string").alias("tbl"), _hot(7, "wide").alias("row_key"), F.lit("f").alias("family"),
+                          F.col("id").cast("string").alias("qualifier"), F.lit(1).alias("ts"), F.lit("v").alias("value"), F.col("id").alias("seq"))
+    deletes = spark.createDataFrame([("0", "wide", None, None, "row", 9999)], "tbl string, row_key string, family string, qualifier string, kind string, seq long")
+    result = cells.apply_deletes(versions, deletes)
+    assert len(result.collect()) == 20000 - sum(i % 10 < 7 and i % 2 == 0 for i in range(10000))
+    assert "skew=true" in _plan(result)
+    result = cells.delete_rows(versions, deletes)
+    assert len(result.collect()) == 20000 - sum(i % 10 < 7 and i % 2 == 0 for i in range(20000))
+    assert "skew=true" in _plan(result)
+
+
+def test_salted_join_spreads_hot_keys(spark, monkeypatch):
+    edges, posts = _hot_author(spark)
+    plain = sorted(map(tuple, edges.join(posts, "author").collect()))
     monkeypatch.setattr(skew, "SALTS", 8)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
     monkeypatch.setattr(skew, "HOT_FRACTION", 0.5)
     assert [r.author for r in skew.hot_keys(edges, "author").collect()] == ["777"]
-    result = feed.timelines(edges, posts)
-    rows = sorted(map(tuple, result.collect()))
-    assert rows == plain and len(rows) == 20000 * 2
-    assert {r[2] for r in rows if r[1] == "777"} == {3, 4}
+    result = skew.salted_join(edges, posts, "author", ["follower"])
+    assert sorted(map(tuple, result.collect())) == plain
     assert "xxhash64(follower" in _plan(result)
 
 
 def test_written_store_tables_prune_by_family(spark, small):
-    from pyspark.sql import functions as F
-
     cell_jobs.cell_table_load(spark, small).count()
     db = sorted(d.name for d in spark.catalog.listDatabases() if d.name.startswith("cells_"))[-1]
     table = spark.table(f"{db}.profile")
