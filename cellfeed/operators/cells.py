@@ -108,6 +108,29 @@ def merge_puts(existing: DataFrame, batch_puts: DataFrame, families: DataFrame)
     return retain_versions(merged, families)
 
 
+def apply_calls(stored: DataFrame, puts: DataFrame, deletes: DataFrame, families: DataFrame) -> DataFrame:
+    """Retained cells after puts and deletes that all came later than those behind ``stored``.
+
+    A version that a limit dropped earlier never returns: later deletes cover it as well as the
+    newer versions that pushed it out. Applying the same calls twice gives the same cells.
+    """
+    accepted, _ = split_puts(puts, families)
+    fresh = apply_deletes(latest_versions(accepted), deletes)
+    left = delete_rows(stored, deletes.where(F.col("kind") == F.lit("row")))
+    left = delete_columns(left, deletes.where(F.col("kind") == F.lit("column")))
+    older = left.select(*CELL_COLUMNS, F.lit(-1).cast("long").alias("seq"))
+    return retain_versions(latest_versions(older.unionByName(fresh)), families).select(*CELL_COLUMNS)
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cells added, removed or given another value: the version's key, old_value, new_value."""
+    absent = F.lit(None).cast("string")
+    both = (before.select(*VERSION, F.col("value").alias("old_value"), absent.alias("new_value"))
+            .unionByName(after.select(*VERSION, absent.alias("old_value"), F.col("value").alias("new_value"))))
+    return (both.groupBy(*VERSION).agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove every cell of the rows in ``keys`` (tbl, row_key); unknown keys are ignored."""
     return lookup_join(cells, keys.select(*ROW).distinct(), ROW, "left_anti")

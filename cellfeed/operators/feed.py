@@ -5,7 +5,7 @@ every piece of feed state is an aggregate of the log:
 
 * a post is the highest-seq publish of an ``(author, ts)``;
 * an edge ``follower -> author`` is decided by the highest-seq follow or unfollow naming it,
-  where an unfollow with an empty list unfollows every author the user named before it;
+  where an unfollow with an empty (not null) list unfollows every author the user named before it;
 * an inbox or timeline holds, per live edge, the author's two newest posts by ``ts``.
 
 Because each is a max-by-seq aggregate, the result depends only on the set of valid calls,
@@ -32,8 +32,8 @@ def normalized_action(col: str = "action") -> Column:
 
 
 def clean_targets(col: str = "targets") -> Column:
-    """Targets trimmed of surrounding spaces, with null and empty ids dropped."""
-    trimmed = F.transform(F.coalesce(F.col(col), F.array().cast("array<string>")), lambda t: F.trim(t))
+    """Targets trimmed of surrounding spaces, with null and empty ids dropped; null without a list."""
+    trimmed = F.transform(F.col(col), lambda t: F.trim(t))
     return F.filter(trimmed, lambda t: t.isNotNull() & (t != F.lit("")))
 
 
@@ -66,7 +66,7 @@ def validation_report(raw: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNull(), F.col("act")).otherwise(F.col("action")).alias("action"),
         "uid",
         F.when(F.col("act") == F.lit("publish"), F.lit(0))
-         .otherwise(F.size("tgts")).cast("int").alias("n_targets"),
+         .otherwise(F.size(F.coalesce("tgts", F.array().cast("array<string>")))).cast("int").alias("n_targets"),
         "reason",
     )
 
@@ -125,8 +125,8 @@ def edge_calls(valid: DataFrame) -> DataFrame:
 
 
 def wipes(valid: DataFrame) -> DataFrame:
-    """Unfollow calls with an empty list: follower, seq."""
-    return (valid.where((F.col("action") == F.lit("unfollow")) & (F.size("targets") == 0))
+    """Unfollow calls with an empty list, which name everybody: follower, seq. A null list names nobody."""
+    return (valid.where((F.col("action") == F.lit("unfollow")) & F.col("targets").isNotNull() & (F.size("targets") == 0))
             .select(F.col("uid").alias("follower"), "seq"))
 
 

@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellfeed.functions.quantiles import median_distinct
 from cellfeed.operators import cells
@@ -17,6 +18,9 @@ from cellfeed.operators.ranking import global_rank
 from cellfeed.plans.io import job, write_parquet
 from cellfeed.session import new_work_dir
 from cellfeed.sources.tables import read_table
+from cellfeed.sources.versions import create_table, read_table_at, replace_table
+
+CELLS = T.StructType([T.StructField(c, T.LongType() if c == "ts" else T.StringType()) for c in cells.CELL_COLUMNS])
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -96,6 +100,38 @@ def cell_range_scan(spark: SparkSession, data_dir: str, tbl: str = "station",
     return _cells_out(cells.newest(store))
 
 
+@job
+def cell_scan_time_range(spark: SparkSession, data_dir: str, start: int = 1772323200000,
+                         stop: int = 1775001600000) -> DataFrame:
+    """Each column's newest retained version with ``start <= ts < stop`` (March 2026 by default)."""
+    inside = _store(spark, data_dir).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(stop)))
+    newest = inside.groupBy(*cells.COLUMN).agg(F.max("ts").alias("newest"), F.max_by("value", "ts").alias("value"))
+    return _cells_out(newest.withColumnRenamed("newest", "ts"))
+
+
+def update_cells(spark: SparkSession, path: str, puts: DataFrame, deletes: DataFrame, families: DataFrame) -> DataFrame:
+    """Apply later puts and deletes to the cell table at ``path`` and return the changed cells."""
+    before = read_table_at(spark, path, CELLS)
+    return cells.changes(before, replace_table(cells.apply_calls(before, puts, deletes, families), path))
+
+
+@job
+def cell_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the calls after the median put to the stored cells of those before; return what changed.
+
+    Rejected puts are quarantined. The table of earlier calls is made only if absent.
+    """
+    puts, deletes, families = _logs(spark, data_dir)
+    cut = F.lit(int(median_put_seq(puts)))
+    out = new_work_dir(spark, "cell_table_update")
+    earlier, later = F.col("seq") <= cut, F.col("seq") > cut
+    create_table(spark, f"{out}/cells", CELLS,
+                 lambda: _cells_out(cells.build_store(puts.where(earlier), deletes.where(earlier), families)))
+    _, rejected = cells.split_puts(puts.where(later), families)
+    write_parquet(rejected.dropDuplicates(["seq"]), f"{out}/rejected_puts")
+    return update_cells(spark, f"{out}/cells", puts.where(later), deletes.where(later), families)
+
+
 @job
 def cell_get_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest cells of every row named by a delete call, existing or not."""

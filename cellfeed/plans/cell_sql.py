@@ -155,3 +155,18 @@ SELECT row_key, qualifier, day, count(number) AS readings, count(*) - count(numb
        min(number) AS low, max(number) AS high, avg(number) AS mean
 FROM numbers GROUP BY ALL
 """
+
+# Newest version of every column within March 2026.
+CELL_SCAN_TIME_RANGE_SQL = STORE + """
+SELECT tbl, row_key, family, qualifier, max(ts) AS ts, arg_max(value, ts) AS value
+FROM store WHERE ts >= 1772323200000 AND ts < 1775001600000 GROUP BY ALL
+"""
+
+_EARLIER = _STORE_TEMPLATE.format(put_filter=f"seq <= floor({_MEDIAN_PUT})", del_filter=f"seq <= floor({_MEDIAN_PUT})")
+
+# Cells that differ between the store of the calls up to the median put and the store of all calls.
+CELL_TABLE_UPDATE_SQL = f"""
+SELECT tbl, row_key, family, qualifier, ts, o.value AS old_value, n.value AS new_value
+FROM ({_EARLIER} {_CELLS}) o FULL JOIN ({STORE} {_CELLS}) n USING (tbl, row_key, family, qualifier, ts)
+WHERE o.value IS DISTINCT FROM n.value
+"""

@@ -6,17 +6,19 @@ Each public function takes ``(spark, data_dir)`` where ``data_dir`` holds the ra
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellfeed.functions.quantiles import median_distinct
-from cellfeed.operators import feed
+from cellfeed.operators import feed, feed_state
 from cellfeed.operators import feed_history as history
 from cellfeed.operators.ranking import group_rank
 from cellfeed.operators.skew import lookup_join
 from cellfeed.plans import feed_sql
 from cellfeed.plans.io import job, write_parquet
-from cellfeed.session import keep, new_work_dir
+from cellfeed.session import new_work_dir
 from cellfeed.sources.tables import read_table
 
 # DuckDB statement of every user's timeline, over the raw ``feed_actions`` table: valid calls,
@@ -168,8 +170,7 @@ def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's timeline read from the stored inbox: pointers resolved to post text,
     ordered by author then newest first, as ``pos``."""
     valid = _valid(spark, data_dir)
-    stored = apply_action_batch(valid, None)
-    return resolve_timeline(stored["inbox"], stored["posts"])
+    return resolve_timeline(feed.inbox_pointers(valid), feed.posts(valid))
 
 
 def resolve_timeline(inbox: DataFrame, post_df: DataFrame) -> DataFrame:
@@ -179,48 +180,130 @@ def resolve_timeline(inbox: DataFrame, post_df: DataFrame) -> DataFrame:
     return ranked.select("follower", "author", "ts", "content", "pos")
 
 
-def apply_action_batch(valid: DataFrame, cut) -> dict[str, DataFrame]:
-    """Stored posts, edge decisions and inbox after applying calls with seq > cut to the
-    state built from calls with seq <= cut (``cut=None``: everything is the batch).
-
-    Posts merge by highest seq per (author, ts); edge decisions merge by highest seq per
-    pair and per follower for empty unfollows; the inbox is recomputed from the merged state.
-    """
-    if cut is None:
-        prior = valid.limit(0)
-        batch = valid
-    else:
-        prior = valid.where(F.col("seq") <= F.lit(cut))
-        batch = valid.where(F.col("seq") > F.lit(cut))
-    stored_posts = feed.posts(prior)
-    batch_posts = feed.posts(batch)
-    merged_posts = (stored_posts.unionByName(batch_posts)
-                    .groupBy("author", "ts")
-                    .agg(F.max_by("content", "seq").alias("content"), F.max("seq").alias("seq"))
-                    .withColumn("post_key", feed.post_key(F.col("author"), F.col("ts"))))
-    merged_valid = prior.unionByName(batch)
-    edges = feed.live_edges(merged_valid)
-    inbox = feed.timelines(edges, merged_posts).select("follower", "author", "ts", "post_key")
-    return {"posts": merged_posts, "edges": edges, "inbox": inbox}
-
-
 @job
 def feed_apply_action_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the second half of the log to the state of the first half; return the inbox.
+    """Apply the second half of the log to the stored state of the first half; return the inbox.
 
-    Writes the posts table, the edges both ways, the inbox and the quarantined calls.
+    The second half is merged into the stored posts, edge decisions and empty unfollows; the first
+    half's calls are not read again. Writes the new state, the edges both ways, the inbox and the
+    quarantined calls.
     """
     out = new_work_dir(spark, "feed_apply_action_batch")
     raw = _raw(spark, data_dir)
     cut = median_seq(spark, data_dir)
     write_parquet(feed.quarantined_actions(raw), f"{out}/quarantine")
-    state = apply_action_batch(feed.valid_actions(raw), cut)
-    # Posts and edges feed three writes and the inbox: compute each once for this job.
-    posts, edges = keep(state["posts"]), keep(state["edges"])
-    write_parquet(posts, f"{out}/posts")
-    _write_both_ways(edges, f"{out}/edges")
-    return write_parquet(feed.timelines(edges, posts).select("follower", "author", "ts", "post_key"),
-                         f"{out}/inbox")
+    valid = feed.valid_actions(raw)
+    stored = {name: write_parquet(table, f"{out}/stored/{name}")
+              for name, table in feed_state.state_of(feed.valid_until(valid, cut)).items()}
+    state = {name: write_parquet(table, f"{out}/{name}")
+             for name, table in feed_state.apply_calls(stored, valid.where(F.col("seq") > F.lit(cut))).items()}
+    edges = _write_both_ways(feed_state.live_edges(state), f"{out}/edges")
+    inbox = feed.timelines(edges, feed_state.keyed_posts(state))
+    return write_parquet(inbox.select("follower", "author", "ts", "post_key"), f"{out}/inbox")
+
+
+def _write_feed(valid: DataFrame, out: str) -> dict[str, DataFrame]:
+    """The tables ``posts``, ``edges`` and ``inbox`` of a feed, written under ``out``."""
+    posts = write_parquet(feed.posts(valid), f"{out}/posts")
+    edges = write_parquet(feed.live_edges(valid).select("follower", "author"), f"{out}/edges")
+    inbox = feed.timelines(edges, posts).select("follower", "author", "ts", "post_key")
+    inbox = inbox.repartitionByRange("follower", "author").sortWithinPartitions("follower", "author")
+    return {"posts": posts, "edges": edges, "inbox": write_parquet(inbox, f"{out}/inbox")}
+
+
+def _profile_keys(deletes: DataFrame) -> DataFrame:
+    """The users whose profiles the delete log names, as ``user``."""
+    return deletes.where("tbl = 'profile' AND row_key IS NOT NULL").select(F.col("row_key").alias("user")).distinct()
+
+
+def timelines_for_users(inbox: DataFrame, post_df: DataFrame, users: DataFrame) -> DataFrame:
+    """Timelines of ``users`` (column ``user``) from stored inbox pointers and posts."""
+    wanted = lookup_join(inbox.withColumn("user", F.col("follower")), users, "user", "left_semi")
+    return resolve_timeline(wanted.drop("user"), post_df)
+
+
+@job
+def feed_timelines_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timelines of the users whose profiles a delete call names, read from the stored feed tables."""
+    stored = _write_feed(_valid(spark, data_dir), new_work_dir(spark, "feed_timelines_for_users"))
+    return timelines_for_users(stored["inbox"], stored["posts"], _profile_keys(read_table(spark, data_dir, "cell_deletes")))
+
+
+def traces_of_users(tables: dict[str, DataFrame], users: DataFrame) -> DataFrame:
+    """Per row of ``users``: user, and how many posts, follows, fans and inbox pointers name them."""
+    named = [tables["posts"].select(F.col("author").alias("user"), F.lit("posts").alias("kind")),
+             tables["edges"].select(F.col("follower").alias("user"), F.lit("follows").alias("kind")),
+             tables["edges"].select(F.col("author").alias("user"), F.lit("fans").alias("kind")),
+             tables["inbox"].select(F.explode(F.array_distinct(F.array("follower", "author"))).alias("user"),
+                                    F.lit("pointers").alias("kind"))]
+    kinds = ["posts", "follows", "fans", "pointers"]
+    counts = (functools.reduce(DataFrame.unionByName, named).groupBy("user")
+              .agg(*[F.count_if(F.col("kind") == F.lit(k)).alias(k) for k in kinds]))
+    return users.join(counts, "user", "left").select("user", *[F.coalesce(k, F.lit(0)).alias(k) for k in kinds])
+
+
+def without_users(table: DataFrame, users: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``table`` whose ``columns`` name none of ``users``."""
+    for column in columns:
+        table = lookup_join(table, users.withColumnRenamed("user", column), column, "left_anti")
+    return table
+
+
+@job
+def feed_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase users with deleted profiles from the stored posts, edges and inboxes, and count what went.
+
+    The remaining rows are written as new tables, so a stopped run leaves the stored ones whole.
+    """
+    out = new_work_dir(spark, "feed_erase_users")
+    stored = _write_feed(_valid(spark, data_dir), f"{out}/stored")
+    users = write_parquet(_profile_keys(read_table(spark, data_dir, "cell_deletes").where("kind = 'row'")), f"{out}/users")
+    for name, columns in {"posts": ["author"], "edges": ["follower", "author"], "inbox": ["follower", "author"]}.items():
+        write_parquet(without_users(stored[name], users, columns), f"{out}/kept/{name}")
+    return write_parquet(traces_of_users(stored, users), f"{out}/erased")
+
+
+def follower_changes(valid: DataFrame) -> DataFrame:
+    """Every change of an edge: follower, author, seq, change (1 gained, -1 lost).
+
+    A follow of a live pair ends one live segment and starts the next in the same call, which adds
+    up to no change.
+    """
+    segments = history.live_segments(valid)
+    ends = segments.where(F.col("end").isNotNull())
+    turns = (segments.select("follower", "author", F.col("start").alias("seq"), F.lit(1).alias("change"))
+             .unionByName(ends.select("follower", "author", F.col("end").alias("seq"), F.lit(-1).alias("change"))))
+    return (turns.groupBy("follower", "author", "seq").agg(F.sum("change").alias("change"))
+            .where(F.col("change") != F.lit(0)))
+
+
+@job
+def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers gained, lost and held by each author on every UTC day that changed them."""
+    raw = _raw(spark, data_dir)
+    received = (raw.where(feed.normalized_action().isin("follow", "unfollow"))
+                .groupBy("seq").agg(F.min("received_at").cast("date").alias("day")))
+    daily = (follower_changes(feed.valid_actions(raw)).join(received, "seq").groupBy("author", "day")
+             .agg(F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost")))
+    so_far = Window.partitionBy("author").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("followers", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+
+
+@job
+def trending_words_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words of each UTC day whose posts rose most against the mean of the seven days before.
+
+    ``rise`` is seven times the day's posts with the word less those of the seven days before.
+    """
+    words = F.array_distinct(F.filter(F.split("content", " "), lambda w: w != F.lit("")))
+    daily = (feed.posts(_valid(spark, data_dir))
+             .select(F.floor(F.col("ts") / F.lit(86_400_000)).cast("int").alias("n"), F.explode(words).alias("word"))
+             .groupBy("n", "word").agg(F.count(F.lit(1)).alias("posts")))
+    week_before = Window.partitionBy("word").orderBy("n").rangeBetween(-7, -1)
+    risen = daily.withColumn("rise", 7 * F.col("posts") - F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
+    best = Window.partitionBy("n").orderBy(F.col("rise").desc(), "word")
+    return (risen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.lit(5))
+            .select(F.date_from_unix_date("n").alias("day"), "rank", "word", "posts", "rise"))
 
 
 @job

@@ -8,7 +8,7 @@ valid calls, posts, named pairs, empty unfollows, edge decisions and live edges.
 FEED_STATE = """
 WITH valid AS (
   SELECT seq, lower(trim(action)) AS act, uid, ts, content, client,
-         list_filter(list_transform(coalesce(targets, []::VARCHAR[]), lambda t: trim(t)),
+         list_filter(list_transform(targets, lambda t: trim(t)),
                      lambda t: t IS NOT NULL AND t <> '') AS tg
   FROM feed_actions
   WHERE uid IS NOT NULL AND lower(trim(action)) IN ('publish', 'follow', 'unfollow')
@@ -212,3 +212,59 @@ SELECT author, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS posts
        CAST(sum(length(content)) AS BIGINT) AS chars
 FROM posts GROUP BY ALL
 """
+
+_PROFILES = "SELECT DISTINCT row_key FROM cell_deletes WHERE tbl = 'profile' AND row_key IS NOT NULL"
+
+# Timelines of users whose profiles a delete call names.
+FEED_TIMELINES_FOR_USERS_SQL = FEED_STATE + f"""
+SELECT follower, author, ts, content,
+       CAST(row_number() OVER (PARTITION BY follower ORDER BY author, ts DESC) AS INTEGER) AS pos
+FROM live JOIN recent USING (author) WHERE rn <= 2 AND follower IN ({_PROFILES})
+"""
+
+# What is stored of users with deleted profiles.
+FEED_ERASE_USERS_SQL = FEED_STATE + f"""
+, inbox AS (SELECT follower, author, ts FROM live JOIN recent USING (author) WHERE rn <= 2)
+SELECT row_key AS user, (SELECT count(*) FROM posts WHERE author = row_key) AS posts,
+       (SELECT count(*) FROM live WHERE follower = row_key) AS follows,
+       (SELECT count(*) FROM live WHERE author = row_key) AS fans,
+       (SELECT count(*) FROM inbox WHERE follower = row_key OR author = row_key) AS pointers
+FROM ({_PROFILES} AND kind = 'row')
+"""
+
+# Daily followers of each author: a pair is live after a call that follows it, until the next call that
+# unfollows it or everybody.
+FOLLOWER_GROWTH_DAILY_SQL = FEED_STATE + """
+, calls AS (
+  SELECT follower, author, seq, act = 'follow' AS live FROM named
+  UNION SELECT p.follower, p.author, w.seq, false
+  FROM (SELECT DISTINCT follower, author FROM named) p JOIN wiped w ON w.follower = p.follower),
+turns AS (
+  SELECT *, coalesce(lag(live) OVER (PARTITION BY follower, author ORDER BY seq), false) AS was FROM calls),
+days AS (
+  SELECT author, CAST(received_at AS DATE) AS day, count(*) FILTER (WHERE live) AS gained,
+         count(*) FILTER (WHERE NOT live) AS lost
+  FROM turns JOIN (SELECT DISTINCT seq, received_at FROM feed_actions) USING (seq) WHERE live <> was GROUP BY ALL)
+SELECT *, CAST(sum(gained - lost) OVER (PARTITION BY author ORDER BY day) AS BIGINT) AS followers FROM days
+"""
+
+# The five words of each day that rose most.
+TRENDING_WORDS_DAILY_SQL = FEED_STATE + """
+, held AS (
+  SELECT DISTINCT author, ts, CAST(floor(ts / 86400000) AS INTEGER) AS n, unnest(string_split(content, ' ')) AS word
+  FROM posts),
+daily AS (SELECT n, word, count(*) AS posts FROM held WHERE word <> '' GROUP BY ALL),
+risen AS (
+  SELECT a.n, a.word, a.posts, CAST(7 * a.posts - coalesce(sum(b.posts), 0) AS BIGINT) AS rise
+  FROM daily a LEFT JOIN daily b ON b.word = a.word AND b.n BETWEEN a.n - 7 AND a.n - 1
+  GROUP BY a.n, a.word, a.posts),
+best AS (SELECT *, row_number() OVER (PARTITION BY n ORDER BY rise DESC, word) AS rank FROM risen)
+SELECT DATE '1970-01-01' + n AS day, CAST(rank AS INTEGER) AS rank, word, posts, rise FROM best WHERE rank <= 5
+"""
+
+# Calls and users of every hour and action.
+STREAM_ACTIVITY_HOURLY_SQL = FEED_STATE + """
+SELECT TIMESTAMP '1970-01-01' + to_hours(CAST(floor(ts / 3600000) AS INTEGER)) AS hour, act AS action,
+       count(DISTINCT seq) AS calls, count(DISTINCT uid) AS users
+FROM valid GROUP BY ALL
+"""

@@ -15,10 +15,9 @@ The timeline table is computed from the merged state when the run's input is con
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellfeed.operators import feed
+from cellfeed.operators import feed, feed_state
 from cellfeed.streaming.runner import run_available
 from cellfeed.streaming.state import compact, last_committed, read_state, write_delta
 
@@ -32,20 +31,11 @@ COMPACT_EVERY = 16
 
 
 def merge_posts(df: DataFrame) -> DataFrame:
-    best = (df.groupBy("author", "ts").agg(F.max_by("content", "seq").alias("content"), F.max("seq").alias("seq")))
-    return feed.newest_posts(best).select("author", "ts", "content", "seq")
+    return feed.newest_posts(feed_state.merge_posts(df)).select("author", "ts", "content", "seq")
 
 
-def merge_decisions(df: DataFrame) -> DataFrame:
-    return (df.groupBy("follower", "author")
-            .agg(F.max_by("action", "seq").alias("action"), F.max("seq").alias("seq")))
-
-
-def merge_wipes(df: DataFrame) -> DataFrame:
-    return df.groupBy("follower").agg(F.max("seq").alias("seq"))
-
-
-PARTS = {"posts": (POSTS, merge_posts), "decisions": (DECISIONS, merge_decisions), "wipes": (WIPES, merge_wipes)}
+PARTS = {"posts": (POSTS, merge_posts), "decisions": (DECISIONS, feed_state.merge_decisions),
+         "wipes": (WIPES, feed_state.merge_wipes)}
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, quarantine: str,
@@ -55,8 +45,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     feed.quarantined_actions(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
     valid = feed.valid_actions(batch)
     write_delta(merge_posts(feed.posts(valid).select("author", "ts", "content", "seq")), root, "posts", batch_id)
-    write_delta(merge_decisions(feed.edge_calls(valid)), root, "decisions", batch_id)
-    write_delta(merge_wipes(feed.wipes(valid)), root, "wipes", batch_id)
+    write_delta(feed_state.merge_decisions(feed.edge_calls(valid)), root, "decisions", batch_id)
+    write_delta(feed_state.merge_wipes(feed.wipes(valid)), root, "wipes", batch_id)
     batch.unpersist()
     for name, (schema, merge) in PARTS.items():
         compact(spark, root, name, schema, merge, batch_id, every)
@@ -64,15 +54,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
 
 def timelines_from_state(spark: SparkSession, root: str, upto: int) -> DataFrame:
     """follower, author, ts, content from the state as of batch ``upto``."""
-    posts = read_state(spark, root, "posts", POSTS, merge_posts, upto).withColumn(
-        "post_key", feed.post_key(F.col("author"), F.col("ts")))
-    decisions = read_state(spark, root, "decisions", DECISIONS, merge_decisions, upto)
-    wipes = read_state(spark, root, "wipes", WIPES, merge_wipes, upto).withColumnRenamed("seq", "wipe_seq")
-    live = (decisions.join(wipes, "follower", "left")
-            .where((F.col("action") == F.lit("follow"))
-                   & (F.col("wipe_seq").isNull() | (F.col("wipe_seq") < F.col("seq"))))
-            .select("follower", "author"))
-    return feed.timelines(live, posts).select("follower", "author", "ts", "content")
+    state = {name: read_state(spark, root, name, schema, merge, upto) for name, (schema, merge) in PARTS.items()}
+    return (feed.timelines(feed_state.live_edges(state), feed_state.keyed_posts(state))
+            .select("follower", "author", "ts", "content"))
 
 
 def maintain_timelines(spark: SparkSession, actions: DataFrame, root: str, every: int = COMPACT_EVERY) -> DataFrame:

@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _numbered_dirs(spark: SparkSession, path: str, prefix: str, complete: bool = True) -> list[int]:
+def numbered_dirs(spark: SparkSession, path: str, prefix: str, complete: bool = True) -> list[int]:
     """Numbers n of subfolders ``<prefix><n>`` of ``path`` (holding a _SUCCESS marker)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -49,10 +49,10 @@ def read_state(spark: SparkSession, root: str, name: str, schema: StructType, me
 
     ``compacting`` leaves out a base of batch ``upto`` itself: a batch that is run again after a
     stop writes that base anew and must not read it."""
-    bases = [v for v in _numbered_dirs(spark, f"{root}/{name}/base", "v=")
+    bases = [v for v in numbered_dirs(spark, f"{root}/{name}/base", "v=")
              if upto is None or v < upto or (v == upto and not compacting)]
     base_v = bases[-1] if bases else -1
-    deltas = [b for b in _numbered_dirs(spark, f"{root}/{name}/delta", "batch_id=")
+    deltas = [b for b in numbered_dirs(spark, f"{root}/{name}/delta", "batch_id=")
               if b > base_v and (upto is None or b <= upto)]
     paths = ([f"{root}/{name}/base/v={base_v}"] if bases else []) + [f"{root}/{name}/delta/batch_id={b}"
                                                                       for b in deltas]
@@ -76,5 +76,5 @@ def compact(spark: SparkSession, root: str, name: str, schema: StructType, merge
 
 def last_committed(spark: SparkSession, checkpoint: str) -> int:
     """The newest batch id in a query's commit log (-1 before the first batch)."""
-    ids = _numbered_dirs(spark, f"{checkpoint}/commits", "", complete=False)
+    ids = numbered_dirs(spark, f"{checkpoint}/commits", "", complete=False)
     return ids[-1] if ids else -1
