@@ -2,10 +2,10 @@
 
 Each shard of documents becomes one sequence of word numbers with its suffixes sorted. The
 Burrows-Wheeler transform of that sequence is kept in a wavelet matrix, whose ranks answer a
-backward search for all test windows at once. Occurrences are located through sampled suffix
+backward search for a whole block of test windows at once. Occurrences are located through sampled suffix
 positions and merged into the spans to remove.
 
-The alphabet of an index is the vocabulary of the benchmark. Any other word can be part of no
+The alphabet of an index is the vocabulary of the block. Any other word can be part of no
 match, so it becomes a break, as the end of a document does; a run between two breaks that is
 shorter than the shortest window is a break as well.
 """
@@ -13,10 +13,14 @@ shorter than the shortest window is a break as well.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,63 +112,119 @@ class FMIndex:
         return which, self.order[self.sample_number[row]] + walked
 
 
-def windows_of(items: list[tuple[str | None, str | None]], size: int) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, list[list[str]]]:
-    """The vocabulary of test items, their distinct windows (right-aligned), the windows' lengths
-    and the ids of the items each belongs to. An item without words has no window; one shorter
-    than ``size`` is one window."""
+class Windows(NamedTuple):
+    """The windows of a block of test items: the block's vocabulary, its distinct windows
+    (right-aligned, filled up with 0), their lengths, and the ids of the items of each: those of
+    window ``k`` are ``items[bounds[k]:bounds[k + 1]]``."""
+
+    vocabulary: dict[bytes, int]
+    patterns: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
+
+
+def windows_of(items: list[tuple[str | None, str | None]], size: int) -> Windows:
+    """The windows of test items. An item without words has no window; one shorter than ``size``
+    is one window."""
     vocabulary: dict[bytes, int] = {}
-    owners: dict[tuple[int, ...], set[str]] = {}
-    for item, text in items:
+    parts, counts = [np.zeros(0, np.int32)], []
+    for _, text in items:
         words = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall((text or "").encode().lower())]
-        for k in range(max(1, len(words) - size + 1) if words else 0):
-            owners.setdefault(tuple(words[k:k + size]), set()).update(() if item is None else (item,))
-    patterns = np.zeros((len(owners), size), np.int64)
-    for row, window in zip(patterns, owners):
-        row[size - len(window):] = window
-    return vocabulary, patterns, np.array([len(w) for w in owners], np.int64), [sorted(x) for x in owners.values()]
+        parts.append(np.array([0] * (size - len(words)) + words if words else [], np.int32))
+        counts.append(max(1, len(words) - size + 1) if words else 0)
+    sizes = np.array([len(p) for p in parts[1:]], np.int64)
+    item = np.repeat(np.arange(len(items)), counts)
+    if not len(item):
+        return Windows({}, np.zeros((0, size), np.int32), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, object))
+    begin = np.arange(len(item)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate(parts), size)[begin]
+    order = np.lexsort([item, *windows.T])
+    windows, item = windows[order], item[order]
+    is_new = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))
+    patterns, window = windows[is_new], np.cumsum(is_new) - 1
+    ids = np.array([i for i, _ in items], object)[item]
+    listed = np.array([i is not None for i in ids], bool) & (is_new | np.append(True, item[1:] != item[:-1]))
+    return Windows(vocabulary, patterns, (patterns != 0).sum(axis=1), np.searchsorted(window[listed], np.arange(len(patterns) + 1)), ids[listed])
+
+
+def blocks_of_windows(benchmark: DataFrame, size: int, block_bytes: int) -> list[Broadcast]:
+    """The windows of all rows ``(item, text)``, in blocks of about ``block_bytes`` of text. The
+    driver holds one block at a time."""
+    context = benchmark.sparkSession.sparkContext
+    blocks, held, held_bytes = [], [], 0
+    for item, text in benchmark.toLocalIterator():
+        held.append((item, text))
+        held_bytes += len(text or "") + 64
+        if held_bytes >= block_bytes:
+            blocks.append(context.broadcast(windows_of(held, size)))
+            held, held_bytes = [], 0
+    return [*blocks, context.broadcast(windows_of(held, size))] if held else blocks
 
 
-def search_shard(texts: list[bytes], model: tuple) -> dict:
-    """Index one shard of ``texts`` and return the new columns of its documents."""
-    vocabulary, patterns, lengths, owners = model
+def each_value(blocks: list[Broadcast]) -> Iterator[Windows]:
+    """The values of ``blocks``. A worker keeps an only one; of several it holds one at a time."""
+    for block in blocks:
+        path = getattr(block, "_path", None)
+        yield block.value if len(blocks) == 1 or path is None else block.load_from_path(path)
+
+
+def search_shard(texts: list[bytes], blocks: Iterable[Windows]) -> dict:
+    """Search one shard of ``texts`` for all ``blocks`` and return the new columns of its documents."""
     lowered = [t.lower() for t in texts]
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
     counts = np.zeros(len(texts), np.int64)
     parts = []
     for i, text in enumerate(lowered):
         words = WORD.findall(text)
         counts[i] = len(words)
-        parts.append(np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words)))
+        parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
     first_word = np.cumsum(counts) - counts
-    items: list[list[str]] = [[] for _ in texts]
+    items: list[set[str]] = [set() for _ in texts]
     spans: list[list[dict]] = [[] for _ in texts]
-    hits = np.zeros(len(texts), np.int64)
-    if len(patterns) and counts.any():
+    inside = np.zeros(counts.sum(), bool)
+    if len(inside):
+        shard_words = np.concatenate(parts)
         # One break before each document and one at the end, then the shard's words between them.
-        symbols = np.zeros(counts.sum() + len(texts) + 1, np.int64)
-        place = np.arange(counts.sum()) + np.repeat(np.arange(len(texts)), counts) + 1
-        symbols[place] = np.concatenate(parts)
-        breaks = np.flatnonzero(symbols == 0)
-        gaps = np.diff(breaks) - 1
-        symbols[np.repeat(breaks[:-1], gaps) + 1 + np.arange(gaps.sum()) - np.repeat(np.cumsum(gaps) - gaps, gaps)] *= np.repeat(gaps >= lengths.min(), gaps)
-        kept = np.flatnonzero((symbols != 0) | np.concatenate([[True], symbols[:-1] != 0]))
-        if len(kept) > 1:
-            short = np.append(symbols[kept], 0)
-            which, at = FMIndex(short, len(vocabulary)).find(patterns, lengths)
-            begin = kept[at]
-            edge = np.bincount(begin, minlength=len(symbols) + 1) - np.bincount(begin + lengths[which], minlength=len(symbols) + 1)
-            inside = np.cumsum(edge)[place] > 0
-            doc = np.searchsorted(np.append(first_word + np.arange(len(texts)), len(symbols)), begin, side="right") - 1
-            hits = np.bincount(np.repeat(np.arange(len(texts)), counts)[inside], minlength=len(texts))
-            pairs = np.unique(np.stack([doc, which]), axis=1)
-            for d, w in pairs.T:
-                items[d].extend(owners[w])
-            for d in np.flatnonzero(hits):
-                spans[d] = merged_spans(lowered[d], inside[first_word[d]:first_word[d] + counts[d]])
+        place = np.arange(len(inside)) + np.repeat(np.arange(len(texts)), counts) + 1
+        starts = first_word + np.arange(len(texts))
+        for block in blocks:
+            known = np.fromiter(map(block.vocabulary.get, numbers, repeat(0)), np.int64, len(numbers))
+            symbols = np.zeros(len(inside) + len(texts) + 1, np.int64)
+            symbols[place] = known[shard_words]
+            begin, which = occurrences(symbols, block)
+            edge = np.bincount(begin, minlength=len(symbols) + 1) - np.bincount(begin + block.lengths[which], minlength=len(symbols) + 1)
+            inside |= np.cumsum(edge)[place] > 0
+            doc = np.searchsorted(starts, begin, side="right") - 1
+            for d, w in np.unique(np.stack([doc, which]), axis=1).T:
+                items[d].update(block.items[block.bounds[w]:block.bounds[w + 1]])
+    hits = np.bincount(np.repeat(np.arange(len(texts)), counts)[inside], minlength=len(texts))
+    for d in np.flatnonzero(hits):
+        spans[d] = merged_spans(lowered[d], inside[first_word[d]:first_word[d] + counts[d]])
     return {"n_words": pa.array(counts, pa.int64()), "n_hit": pa.array(hits, pa.int64()),
-            "item_ids": pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())),
+            "item_ids": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
             "spans": pa.array(spans, ARROW_SPAN)}
 
 
+def occurrences(symbols: np.ndarray, block: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of ``block`` begin in ``symbols``, and which."""
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if not len(block.patterns):
+        return nothing
+    breaks = np.flatnonzero(symbols == 0)
+    gaps = np.diff(breaks) - 1
+    symbols[np.repeat(breaks[:-1], gaps) + 1 + np.arange(gaps.sum()) - np.repeat(np.cumsum(gaps) - gaps, gaps)] *= np.repeat(gaps >= block.lengths.min(), gaps)
+    kept = np.flatnonzero((symbols != 0) | np.concatenate([[True], symbols[:-1] != 0]))
+    short = np.append(symbols[kept], 0)
+    # Only a window whose words all occur can be found.
+    possible = np.flatnonzero((np.bincount(short, minlength=len(block.vocabulary) + 1) > 0)[block.patterns].all(axis=1))
+    if len(kept) < 2 or not len(possible):
+        return nothing
+    which, at = FMIndex(short, len(block.vocabulary)).find(block.patterns[possible], block.lengths[possible])
+    return kept[at], possible[which]
+
+
 def merged_spans(text: bytes, inside: np.ndarray) -> list[dict]:
     """Character spans of the runs of hit words of one text."""
     bounds = [m.span() for m in WORD.finditer(text)]
@@ -180,21 +240,18 @@ def merged_spans(text: bytes, inside: np.ndarray) -> list[dict]:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
-                       item_text: str = "text", window: int = 10, shard_bytes: int = 6 << 20, most_items: int = 100_000) -> DataFrame:
+                       item_text: str = "text", window: int = 10, shard_bytes: int = 6 << 20, block_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside any occurrence of a test window),
     ``item_ids`` (items with occurring windows, sorted) and ``spans`` (merged character spans of
     the hit words).
 
     A document without words, null or empty, has zeros and empty lists. Items of equal text all
     count; a null item id is never listed, but its windows hit. An input column named like a
-    result is replaced. The test set is read into memory: one above ``most_items`` rows is
-    refused, to be searched in several calls.
+    result is replaced. Each shard is searched for the test set in blocks of about ``block_bytes``
+    of text, so a test set may have any number of items.
     """
-    rows = benchmark.select(F.col(item_column).cast("string"), F.col(item_text)).limit(most_items + 1).collect()
-    if len(rows) > most_items:
-        raise ValueError(f"more than {most_items} test items: search them in several calls")
-    model = windows_of([tuple(r) for r in rows], window)
-    return append_columns(docs, lambda: lambda table: search_shard(byte_texts(table, text_column), model), FIELDS, shard_bytes)
+    blocks = blocks_of_windows(benchmark.select(F.col(item_column).cast("string"), F.col(item_text)), window, block_bytes)
+    return append_columns(docs, lambda: lambda table: search_shard(byte_texts(table, text_column), each_value(blocks)), FIELDS, shard_bytes)
 
 
 def without_spans(text: str, spans: str) -> Column:
