@@ -6,14 +6,16 @@ of its layout and of its text, each as a share of the most it could be. What is
 page is furniture and scores near 0; what differs scores near 1, as does a node of one page.
 
 Elements and classes that name their purpose settle most of a page at once: an ``article`` or
-``main`` holds the text, and menus, adverts, forms and the like never do. Low importance removes
-branches from pages that do not say where their text is.
+``main`` holds the text, and menus, adverts, forms and the like do not. What holds the page's
+article is never removed for its name, such as a ``body`` of class ``has-sidebar`` or a form around
+the whole page. Importance decides on all branches that no name settles, on every page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -34,13 +36,15 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without content, and those that a next one of the kind ends.
 VOID, ENDS_ITSELF = frozenset({"hr"}), frozenset({"p", "li", "dt", "dd", "tr", "td", "th"})
-#: Elements, and words in classes and ids, of what is never the text of a page.
+#: Elements, and words in classes and ids, of what is not the text of a page, unless it holds the article.
 FURNITURE = frozenset("aside dialog fieldset footer form head menu nav".split())
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored
 subscribe widget""".split())
 #: The same, but only outside of an article.
 HEADER = frozenset({"header"})
+#: Elements that are around any page, whatever their names, and those that may be.
+WHOLE_PAGE, WRAPPERS = frozenset({"html", "body"}), frozenset({"form", "fieldset"})
 
 
 @dataclass
@@ -52,18 +56,80 @@ class Block:
     main: bool | None
 
 
+@dataclass
+class Element:
+    """An open element: its place in the style tree, the element around it, and whether it, or a
+    header around no article, is furniture by name. ``depth`` counts furniture from the root to it;
+    ``set_apart`` says that some of it is an element such as ``nav``, which is no wrapper."""
+
+    tag: str
+    place: str
+    around: Element | None
+    furniture: bool = False
+    header: bool = False
+    depth: int = 0
+    set_apart: bool = False
+    has_text: bool = False
+    holds_article: bool = False
+    main: bool | None = None
+
+    def path(self) -> Iterator[Element]:
+        """The element and all around it."""
+        element: Element | None = self
+        while element:
+            yield element
+            element = element.around
+
+
+def least_deep(elements: list[Element]) -> list[Element]:
+    """Those of ``elements`` that lie in the least furniture."""
+    least = min((e.depth for e in elements), default=0)
+    return [e for e in elements if e.depth == least]
+
+
+def settle(elements: list[Element], texts: list[tuple[Element, str]]) -> None:
+    """Say for each element whether its text is main text by name.
+
+    The page's articles are those with text inside the least furniture, so that teasers in a list
+    of related pages are none if the page has an article of its own; likewise for ``main``. If a
+    page has neither and all its text is inside furniture, wrappers named like it count as none.
+    """
+    for element, _ in texts:
+        for e in element.path():
+            if e.has_text:
+                break
+            e.has_text = True
+    kept = []
+    for tag in ("article", "main"):
+        found = [e for e in elements if e.tag == tag and e.has_text]
+        kept += least_deep(found)
+    if not kept and all(e.depth for e, _ in texts):
+        kept = least_deep([e for e, _ in texts if not e.set_apart])
+    for element in kept:
+        for e in element.path():
+            if e.holds_article:
+                break
+            e.holds_article = True
+    for e in elements:
+        e.main = e.around.main if e.around else None
+        if e.main is not False:
+            if not e.holds_article and (e.furniture or (e.main is None and e.header)):
+                e.main = False
+            elif e.tag in ("article", "main"):
+                e.main = True
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in order, without those that are furniture by name."""
-    open_tags: list[tuple[str, str, bool | None]] = [("", "", None)]
-    found: list[Block] = []
+    open_tags = [Element("", "", None)]
+    elements, found = [*open_tags], []
     words: list[str] = []
 
     def end_block() -> None:
         if words:
             text = " ".join(html.unescape("".join(words)).split())
-            _, place, main = open_tags[-1]
-            if text and main is not False:
-                found.append(Block(place, text, main))
+            if text:
+                found.append((open_tags[-1], text))
             words.clear()
 
     for part in PARTS.finditer(page):
@@ -81,26 +147,28 @@ def page_blocks(page: str) -> list[Block]:
         end_block()
         if closing:
             for k in range(len(open_tags) - 1, 0, -1):
-                if open_tags[k][0] == tag:
+                if open_tags[k].tag == tag:
                     del open_tags[k:]
                     break
             continue
-        if tag in ENDS_ITSELF and open_tags[-1][0] == tag:
+        if tag in ENDS_ITSELF and open_tags[-1].tag == tag:
             open_tags.pop()
-        if tag == "body" and any(t[0] == "head" for t in open_tags):
-            del open_tags[[t[0] for t in open_tags].index("head"):]
-        _, place, main = open_tags[-1]
+        if tag == "body" and any(t.tag == "head" for t in open_tags):
+            del open_tags[[t.tag for t in open_tags].index("head"):]
+        if tag in VOID:
+            continue
+        around = open_tags[-1]
         names = " ".join(x for m in NAMES.findall(attributes) for x in m).lower()
         said = set(re.findall("[a-z]+", names))
-        if main is not False:
-            if tag in FURNITURE or said & FURNITURE_WORDS or (main is None and (tag in HEADER or said & HEADER)):
-                main = False
-            elif tag in ("article", "main"):
-                main = True
-        if tag not in VOID:
-            open_tags.append((tag, f"{place}/{tag}" + (f".{'.'.join(sorted(said))}" if said else ""), main))
+        furniture = tag not in WHOLE_PAGE and (tag in FURNITURE or bool(said & FURNITURE_WORDS))
+        header = tag not in WHOLE_PAGE and (tag in HEADER or bool(said & HEADER))
+        place = f"{around.place}/{tag}" + (f".{'.'.join(sorted(said))}" if said else "")
+        open_tags.append(Element(tag, place, around, furniture, header, around.depth + furniture,
+                                 around.set_apart or tag in FURNITURE - WRAPPERS))
+        elements.append(open_tags[-1])
     end_block()
-    return found
+    settle(elements, found)
+    return [Block(e.place, text, e.main) for e, text in found if e.main is not False]
 
 
 def host_of(url: str | None) -> str:
@@ -145,11 +213,8 @@ def low_importance(pages: DataFrame, url_column: str, html_column: str, least: f
 
 
 def main_text(page: str, low_places: set[int]) -> str:
-    """The blocks of the page's article, or else those that are not of low importance, in lines."""
-    blocks = page_blocks(page)
-    if not any(b.main for b in blocks):
-        return "\n".join(b.text for b in blocks if digest(b.place) not in low_places)
-    return "\n".join(b.text for b in blocks if b.main)
+    """The blocks of the page's article, and the others that are not of low importance, in lines."""
+    return "\n".join(b.text for b in page_blocks(page) if b.main or digest(b.place) not in low_places)
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", least: float = 0.3) -> DataFrame:
