@@ -71,7 +71,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbers of unigram tokens of all documents."""
+    """Numbers of tokens of all documents, as the tokenizer model cuts them."""
     return count_tokens(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "n_tokens")
 
 

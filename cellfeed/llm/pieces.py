@@ -1,4 +1,5 @@
-"""Unigram vocabularies of subword pieces, read from a SentencePiece model file."""
+"""Vocabularies of subword pieces, read from a SentencePiece model file. In a model built by merges
+the scores are ranks, not log probabilities."""
 
 from __future__ import annotations
 
@@ -35,9 +36,14 @@ class Vocabulary:
         return self.automaton
 
 
+def load_model(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> sentencepiece.SentencePieceProcessor:
+    """The tokenizer model ``name`` in ``tokenizer_dir``, by default that of ``TOKENIZER_DIR``."""
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
+
+
 def load_vocabulary(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> Vocabulary:
     """The vocabulary of model ``name`` in ``tokenizer_dir``, by default that of ``TOKENIZER_DIR``."""
-    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
+    model = load_model(tokenizer_dir, name)
     ids = range(model.get_piece_size())
     text = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     byte = {int(model.id_to_piece(i)[1:-1], 16): model.get_score(i) for i in ids if model.is_byte(i)}

@@ -1,6 +1,10 @@
-"""Token counts by a Viterbi search that keeps only scores and counts.
+"""Token counts, equal to those of a tokenizer.
 
-An Aho-Corasick automaton lists the vocabulary's pieces that end at each character. The best
+A tokenizer model counts by its own rule. Where that is merging, a piece's score is the rank of
+its merge, and the segmentation with the best sum of ranks would be another one.
+
+A unigram vocabulary, whose scores are log probabilities, counts by a Viterbi search that keeps only
+scores and counts. An Aho-Corasick automaton lists the vocabulary's pieces that end at each character. The best
 segmentation up to there has the highest sum of scores; no segmentation is stored, only its score
 and number of pieces. As in unigram tokenizers, the longest piece wins a tie, and a character
 without a piece of its own costs ten more than the worst piece and counts as its UTF-8 bytes.
@@ -9,13 +13,15 @@ without a piece of its own costs ten more than the worst piece and counts as its
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cellfeed.llm.common import CACHED_WORDS, append_columns
-from cellfeed.llm.pieces import SPACE, Vocabulary, load_vocabulary
+from cellfeed.llm.pieces import SPACE, Vocabulary, load_model
 
 #: Spaces with the word after them; no piece goes on from a word into the next space.
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -57,24 +63,31 @@ class PieceCounts(dict):
         return number[size]
 
 
+def model_counter(model: bytes) -> Callable[[str], int]:
+    """Counts the tokens of a text as the tokenizer ``model`` cuts it."""
+    encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+    return lambda text: len(encode(text))
+
+
+def unigram_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
+    """Counts the tokens of a text in its likeliest segmentation."""
+    counts = PieceCounts(vocabulary)
+    return lambda text: sum(map(counts.__getitem__, SEGMENT.findall(SPACE + text.replace(" ", SPACE))))
+
+
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary | None = None, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, the pieces of each whole text.
+    """``docs`` with ``n_tokens``, the tokens of each whole text: by the tokenizer model in
+    ``TOKENIZER_DIR``, or by a unigram ``vocabulary``.
 
     A text is read with a space before it. Null and empty texts have no tokens. An input column
     ``n_tokens`` is replaced.
     """
-    pieces = vocabulary or load_vocabulary()
-    if any(SPACE in p.lstrip(SPACE) for p in pieces.pieces):
+    if vocabulary and any(SPACE in p.lstrip(SPACE) for p in vocabulary.pieces):
         raise ValueError("the vocabulary has pieces that go on past a word")
+    model = None if vocabulary else load_model().serialized_model_proto()
 
     def make():
-        counts = PieceCounts(pieces)
-
-        def count(table: pa.Table) -> dict:
-            texts = table.column(text_column).to_pylist()
-            totals = [sum(map(counts.__getitem__, SEGMENT.findall(SPACE + t.replace(" ", SPACE)))) if t else 0 for t in texts]
-            return {"n_tokens": pa.array(totals, pa.int64())}
-
-        return count
+        count = unigram_counter(vocabulary) if vocabulary else model_counter(model)
+        return lambda table: {"n_tokens": pa.array([count(t) if t else 0 for t in table.column(text_column).to_pylist()], pa.int64())}
 
     return append_columns(docs, make, [T.StructField("n_tokens", T.LongType())])
