@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cellfeed.llm.common import id_bucket, read_corpus
 from cellfeed.llm.dart_minhash import near_duplicates
+from cellfeed.llm.fair_mixing import mix_sources
 from cellfeed.llm.fm_index import find_contamination
+from cellfeed.llm.hard_negatives import mine_hard_negatives
 from cellfeed.llm.kd_sharding import shard_documents
 from cellfeed.llm.lattice_lm import lattice_scores
 from cellfeed.llm.multiset_hash import compare_with_edits
@@ -17,6 +19,7 @@ from cellfeed.llm.packing import pack_documents
 from cellfeed.llm.ppm_language import identify_language
 from cellfeed.llm.style_tree import extract_text
 from cellfeed.llm.toxic_segments import score_toxicity
+from cellfeed.llm.turn_repair import repair_digests, repair_turns
 from cellfeed.llm.viterbi_counts import count_tokens
 
 
@@ -86,3 +89,27 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of each document, repeats counted."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs, F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("finish_times")).alias("taken"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text of all ``conversations``; those without turns have zeros."""
+    edits, summaries = repair_turns(turns)
+    known = conversations.select(F.col("conv_id").alias("_conv")).distinct()
+    digests = repair_digests(edits).withColumnRenamed("conv_id", "_digest")
+    found = (known.join(summaries, known["_conv"].eqNullSafe(summaries["conv_id"]), "left")
+             .join(digests, F.col("_conv").eqNullSafe(F.col("_digest")), "left"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(F.col("_conv").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def vector_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, by id."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
