@@ -46,8 +46,8 @@ def top_words(counts: DataFrame, k: int = 5) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "count")
 
 
-def heavy_words(lines: DataFrame, k: int = 20, support: float = 0.005, col: str = "value") -> DataFrame:
-    """Words above ``support`` of all occurrences, at most k, with their counts.
+def heavy_words(lines: DataFrame, support: float = 0.005, col: str = "value") -> DataFrame:
+    """Every word with at least one and a half times ``support`` of all occurrences, with its count.
 
     Candidates come from Spark's frequent-items sketch, which keeps at most 1/support
     entries per partition and misses no word above the support; the candidates (a list of
@@ -62,8 +62,7 @@ def heavy_words(lines: DataFrame, k: int = 20, support: float = 0.005, col: str
     counted = (occ.join(F.broadcast(cand_df), "word")
                .groupBy("word").agg(F.count(F.lit(1)).alias("est_count")))
     floor = total * (support * 1.5)
-    return (counted.where(F.col("est_count") >= F.lit(floor))
-            .orderBy(F.col("est_count").desc(), F.col("word")).limit(k))
+    return counted.where(F.col("est_count") >= F.lit(floor))
 
 
 def distinct_words(lines: DataFrame, col: str = "value", rsd: float = 0.005) -> DataFrame:

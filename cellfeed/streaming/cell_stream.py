@@ -1,137 +1,77 @@
-"""Continuous cell store: puts and deletes applied from two streams.
+"""Continuous cell store: puts and deletes applied from streams.
 
-The two logs are unioned into one stream of mutations. Each micro-batch appends deltas (see
-:mod:`cellfeed.streaming.state`):
-
-* ``puts``: the batch's accepted puts, one per (column, ts), highest seq winning;
-* ``row_del`` / ``col_del``: the batch's latest delete seq per row and per column;
-* ``marks``: how far in seq each log has been read.
-
-Compaction folds the put deltas into a base that already has the deletes applied and drops
-versions past their column's limit once both logs have been read beyond their seq: after
-that no later delete can uncover them, since any later delete also has a larger seq. Puts
-and deletes may therefore reach the job in any relative order. The table is the merged
-state with deletes and version limits applied.
+The last put of every version and the last delete of every row and column are kept by key, so puts and
+deletes may arrive in any order and any number of times. The store is the kept puts that no later delete covers, up to the
+version limits, whenever it is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from cellfeed.functions.codec import decode_int32, decode_utf8, utf8_is_valid
 from cellfeed.operators import cells
-from cellfeed.streaming.runner import run_available
-from cellfeed.streaming.state import compact, last_committed, read_state, write_delta
-
-PUTS = T.StructType([
-    T.StructField("tbl", T.StringType()), T.StructField("row_key", T.StringType()),
-    T.StructField("family", T.StringType()), T.StructField("qualifier", T.StringType()),
-    T.StructField("ts", T.LongType()), T.StructField("value", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
-ROW_DEL = T.StructType([T.StructField("tbl", T.StringType()), T.StructField("row_key", T.StringType()),
-                        T.StructField("seq", T.LongType())])
-COL_DEL = T.StructType([T.StructField("tbl", T.StringType()), T.StructField("row_key", T.StringType()),
-                        T.StructField("family", T.StringType()), T.StructField("qualifier", T.StringType()),
-                        T.StructField("seq", T.LongType())])
-MARKS = T.StructType([T.StructField("log", T.StringType()), T.StructField("seq", T.LongType())])
-
-COMPACT_EVERY = 16
-
-
-def merge_puts(df: DataFrame) -> DataFrame:
-    return cells.latest_versions(df).select(*PUTS.fieldNames())
-
-
-def merge_row_del(df: DataFrame) -> DataFrame:
-    return df.groupBy(*cells.ROW).agg(F.max("seq").alias("seq"))
-
+from cellfeed.operators.skew import lookup_join
+from cellfeed.streaming.keyed_state import keep, kept, latest, run
 
-def merge_col_del(df: DataFrame) -> DataFrame:
-    return df.groupBy(*cells.COLUMN).agg(F.max("seq").alias("seq"))
+KEYS = T.StructType([T.StructField("kind", T.StringType()), *[T.StructField(c, T.StringType()) for c in cells.COLUMN], T.StructField("ts", T.LongType())])
+RECORD_KEYS = T.StructType([T.StructField("kind", T.StringType()), *[T.StructField(c, T.StringType()) for c in cells.ROW], T.StructField("ts", T.LongType())])
+#: Newest versions that a row built from a topic keeps.
+RECORD_VERSIONS = 3
 
 
-def merge_marks(df: DataFrame) -> DataFrame:
-    return df.groupBy("log").agg(F.max("seq").alias("seq"))
+def watch_cells(puts: DataFrame, deletes: DataFrame, root: str, interval: str | None = "5 seconds") -> StreamingQuery:
+    """Take in new puts and deletes every ``interval`` until the returned query is stopped, or with no
+    interval those that are there now."""
+    # Nullable like the kind of a delete, so that the state's schema stays the same when a batch has only one of them.
+    put = F.when(F.col("seq").isNotNull(), "put").alias("kind")
+    changes = (puts.select(put, *cells.CELL_COLUMNS, "seq")
+               .unionByName(deletes.select("kind", *cells.COLUMN, F.lit(None).cast("long").alias("ts"), F.lit(None).cast("string").alias("value"), "seq")))
+    return keep(latest(changes, KEYS.fieldNames(), "value", "seq"), f"{root}/checkpoint", interval)
 
 
-SMALL_PARTS = {"row_del": (ROW_DEL, merge_row_del), "col_del": (COL_DEL, merge_col_del),
-               "marks": (MARKS, merge_marks)}
+def _kept_puts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    state = kept(spark, f"{root}/checkpoint", KEYS, ("value", "string"), ("seq", "long"))
+    return state.where("kind = 'put'").drop("kind"), state.where("kind != 'put'")
 
 
-def mutations(puts: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Puts and deletes as one stream: log ('put' or 'delete'), seq, tbl, kind, row_key,
-    family, qualifier, ts, value."""
-    p = puts.select(F.lit("put").alias("log"), "seq", "tbl", F.lit(None).cast("string").alias("kind"),
-                    "row_key", "family", "qualifier", "ts", "value")
-    d = deletes.select(F.lit("delete").alias("log"), "seq", "tbl", "kind", "row_key", "family", "qualifier",
-                       F.lit(None).cast("long").alias("ts"), F.lit(None).cast("string").alias("value"))
-    return p.unionByName(d)
+def store(spark: SparkSession, root: str, families: DataFrame) -> DataFrame:
+    """The cells so far, of declared ``families`` only: tbl, row_key, family, qualifier, ts, value."""
+    puts, deletes = _kept_puts(spark, root)
+    return cells.retain_versions(cells.apply_deletes(puts, deletes), families).select(*cells.CELL_COLUMNS)
 
 
-def _deletes_view(row_del: DataFrame, col_del: DataFrame) -> DataFrame:
-    return (row_del.withColumn("kind", F.lit("row"))
-            .withColumn("family", F.lit(None).cast("string"))
-            .withColumn("qualifier", F.lit(None).cast("string"))
-            .unionByName(col_del.withColumn("kind", F.lit("column"))))
+def rejected_puts(spark: SparkSession, root: str, families: DataFrame) -> DataFrame:
+    """The last puts of versions whose family is not declared."""
+    return cells.split_puts(_kept_puts(spark, root)[0], families)[1]
 
 
-def surviving(spark: SparkSession, state: str, families: DataFrame, upto: int, compacting: bool = False) -> DataFrame:
-    """Accepted versions not hidden by a later delete, as of batch ``upto``."""
-    puts = read_state(spark, state, "puts", PUTS, merge_puts, upto, compacting)
-    row_del = read_state(spark, state, "row_del", ROW_DEL, merge_row_del, upto, compacting)
-    col_del = read_state(spark, state, "col_del", COL_DEL, merge_col_del, upto, compacting)
-    return cells.apply_deletes(puts, _deletes_view(row_del, col_del))
+def watch_topics(records: DataFrame, root: str, interval: str | None = "5 seconds") -> list[StreamingQuery]:
+    """Take in records of keyed topics as puts every ``interval`` until the returned queries are stopped, or with no
+    interval those that are there now.
 
-
-def _compact_puts(spark: SparkSession, state: str, families: DataFrame, batch_id: int, every: int) -> None:
-    if every <= 0 or (batch_id + 1) % every:
-        return
-    marks = {r["log"]: r["seq"] for r in read_state(spark, state, "marks", MARKS, merge_marks, batch_id, True).collect()}
-    settled = min(marks.get("put") or -1, marks.get("delete") or -1)
-    alive = surviving(spark, state, families, batch_id, compacting=True)
-    ranked = cells.retain_versions(alive, families).select(*cells.VERSION, F.lit(True).alias("_kept"))
-    keep = (alive.join(ranked, cells.VERSION, "left")
-            .where(F.col("_kept").isNotNull() | (F.col("seq") > F.lit(settled)))
-            .select(*PUTS.fieldNames()))
-    keep.write.mode("overwrite").parquet(f"{state}/puts/base/v={batch_id}")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, families: DataFrame, state: str,
-                quarantine: str, every: int = COMPACT_EVERY) -> None:
-    """Append one micro-batch's deltas (and rejected puts); compact when due."""
-    batch = batch.persist()
-    puts = batch.where(F.col("log") == F.lit("put")).select(*cells.CELL_COLUMNS, "seq")
-    deletes = batch.where(F.col("log") == F.lit("delete"))
-    accepted, rejected = cells.split_puts(puts, families)
-    rejected.dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-    write_delta(merge_puts(accepted), state, "puts", batch_id)
-    write_delta(merge_row_del(deletes.where(F.col("kind") == F.lit("row")).select(*cells.ROW, "seq")),
-                state, "row_del", batch_id)
-    write_delta(merge_col_del(deletes.where(F.col("kind") == F.lit("column")).select(*cells.COLUMN, "seq")),
-                state, "col_del", batch_id)
-    write_delta(merge_marks(batch.select("log", "seq")), state, "marks", batch_id)
-    batch.unpersist()
-    _compact_puts(spark, state, families, batch_id, every)
-    for name, (schema, merge) in SMALL_PARTS.items():
-        compact(spark, state, name, schema, merge, batch_id, every)
-
-
-def apply_cell_streams(spark: SparkSession, puts: DataFrame, deletes: DataFrame, families: DataFrame,
-                       root: str, every: int = COMPACT_EVERY) -> DataFrame:
-    """Run the merge over streaming ``puts`` and ``deletes`` until their input is consumed,
-    then write and return the store table (tbl, row_key, family, qualifier, ts, value).
-
-    ``root`` holds the checkpoint, the state, rejected puts and the table.
+    A record is a put into the table named like its topic, with its key as row; one without a value deletes the row. Records
+    count in order of timestamp, partition and offset. Those without a four-byte key, or whose value is not
+    UTF-8, go to a quarantine table.
     """
-    state, quarantine = f"{root}/state", f"{root}/rejected_puts"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, families, state, quarantine, every)
-
-    run_available(mutations(puts, deletes).writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
-    last = last_committed(spark, f"{root}/checkpoint")
-    table = cells.retain_versions(surviving(spark, state, families, last), families).select(*cells.CELL_COLUMNS)
-    table.write.mode("overwrite").parquet(f"{root}/table")
-    return spark.read.parquet(f"{root}/table")
+    usable = F.coalesce((F.octet_length("key") == 4) & F.coalesce(utf8_is_valid(F.col("value")), F.lit(True)), F.lit(False))
+    put = F.col("value").isNotNull()
+    changes = records.where(usable).select(
+        F.when(put, "put").otherwise("row").alias("kind"), F.col("topic").alias("tbl"), decode_int32(F.col("key")).cast("string").alias("row_key"),
+        F.when(put, F.floor(F.unix_micros(F.col("timestamp").cast("timestamp")) / 1000)).alias("ts"), decode_utf8(F.col("value")).alias("value"),
+        F.struct("timestamp", "partition", "offset").alias("place"))
+    rejected = records.where(~usable).writeStream.format("parquet").option("path", f"{root}/quarantine")
+    return [keep(latest(changes, RECORD_KEYS.fieldNames(), "value", "place"), f"{root}/checkpoint", interval),
+            run(rejected, records.sparkSession, f"{root}/rejecting", interval)]
+
+
+def topic_tables(spark: SparkSession, root: str, versions: int = RECORD_VERSIONS) -> DataFrame:
+    """The rows kept from topics so far, with their newest ``versions``: tbl, row_key, ts, value."""
+    state = kept(spark, f"{root}/checkpoint", RECORD_KEYS, ("value", "string"), ("place", "struct<timestamp: timestamp_ntz, partition: int, offset: long>"))
+    deleted = state.where("kind = 'row'").select(*cells.ROW, F.col("place").alias("_deleted"))
+    left = lookup_join(state.where("kind = 'put'"), deleted, cells.ROW, "left").where("_deleted is null or place > _deleted")
+    newest = Window.partitionBy(*cells.ROW).orderBy(F.desc("ts"))
+    return left.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= versions).select(*cells.ROW, "ts", "value")

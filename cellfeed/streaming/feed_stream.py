@@ -1,74 +1,51 @@
 """Continuous timelines from the action log read as a stream.
 
-Each micro-batch reduces its valid calls to three small aggregates and appends them as
-deltas (see :mod:`cellfeed.streaming.state`); each is a max-by-seq aggregate, so late
-calls and copies arriving in later batches change nothing:
-
-* ``posts``: the two newest posts of each author in the batch (a post outside an author's
-  two newest in some batch can never be among the two newest overall);
-* ``decisions``: the last call naming each (follower, author) pair;
-* ``wipes``: each user's last empty unfollow.
-
-The timeline table is computed from the merged state when the run's input is consumed.
+Everything that timelines need is the last call of some key: the last publish of an author and time, the last call that
+names a follower and author, each user's last empty unfollow. One query keeps these by key, so late calls, and
+copies in later batches, change nothing. Timelines are joined from the kept state whenever they are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from cellfeed.operators import feed, feed_state
-from cellfeed.streaming.runner import run_available
-from cellfeed.streaming.state import compact, last_committed, read_state, write_delta
-
-POSTS = T.StructType([T.StructField("author", T.StringType()), T.StructField("ts", T.LongType()),
-                      T.StructField("content", T.StringType()), T.StructField("seq", T.LongType())])
-DECISIONS = T.StructType([T.StructField("follower", T.StringType()), T.StructField("author", T.StringType()),
-                          T.StructField("action", T.StringType()), T.StructField("seq", T.LongType())])
-WIPES = T.StructType([T.StructField("follower", T.StringType()), T.StructField("seq", T.LongType())])
-
-COMPACT_EVERY = 16
-
-
-def merge_posts(df: DataFrame) -> DataFrame:
-    return feed.newest_posts(feed_state.merge_posts(df)).select("author", "ts", "content", "seq")
-
-
-PARTS = {"posts": (POSTS, merge_posts), "decisions": (DECISIONS, feed_state.merge_decisions),
-         "wipes": (WIPES, feed_state.merge_wipes)}
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, quarantine: str,
-                every: int = COMPACT_EVERY) -> None:
-    """Append one micro-batch's deltas (and quarantined calls); compact when due."""
-    batch = batch.persist()
-    feed.quarantined_actions(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-    valid = feed.valid_actions(batch)
-    write_delta(merge_posts(feed.posts(valid).select("author", "ts", "content", "seq")), root, "posts", batch_id)
-    write_delta(feed_state.merge_decisions(feed.edge_calls(valid)), root, "decisions", batch_id)
-    write_delta(feed_state.merge_wipes(feed.wipes(valid)), root, "wipes", batch_id)
-    batch.unpersist()
-    for name, (schema, merge) in PARTS.items():
-        compact(spark, root, name, schema, merge, batch_id, every)
-
-
-def timelines_from_state(spark: SparkSession, root: str, upto: int) -> DataFrame:
-    """follower, author, ts, content from the state as of batch ``upto``."""
-    state = {name: read_state(spark, root, name, schema, merge, upto) for name, (schema, merge) in PARTS.items()}
-    return (feed.timelines(feed_state.live_edges(state), feed_state.keyed_posts(state))
+from cellfeed.streaming.keyed_state import keep, kept, latest, run
+
+KEYS = T.StructType([T.StructField("part", T.StringType()), T.StructField("uid", T.StringType()), T.StructField("author", T.StringType()),
+                     T.StructField("ts", T.LongType())])
+
+
+def _changes(valid: DataFrame) -> DataFrame:
+    """What each call changes: part, uid, author, ts, value, seq. A follow or unfollow changes a row for each name."""
+    publish = F.col("action") == "publish"
+    wipe = ~publish & (F.size("targets") == 0)
+    one = F.struct(F.when(publish, "post").otherwise("wipe").alias("part"), F.lit(None).cast("string").alias("author"),
+                   F.when(publish, F.col("ts")).alias("ts"), F.when(publish, F.col("content")).alias("value"))
+    named = F.transform("targets", lambda t: F.struct(F.lit("edge").alias("part"), t.alias("author"), F.lit(None).cast("long").alias("ts"), F.col("action").alias("value")))
+    rows = F.when(publish | (wipe & (F.col("action") == "unfollow")), F.array(one)).otherwise(named)
+    return valid.select("uid", "seq", F.explode(rows).alias("c")).select("c.part", "uid", "c.author", "c.ts", "c.value", "seq")
+
+
+def watch_feed(actions: DataFrame, root: str, interval: str | None = "5 seconds") -> list[StreamingQuery]:
+    """Take in new calls every ``interval`` until the returned queries are stopped, or with no interval those that
+    are there now. Calls that break a rule are appended to a quarantine table with the reason."""
+    spark = actions.sparkSession
+    state = latest(_changes(feed.valid_actions(actions)), KEYS.fieldNames(), "value", "seq")
+    rejected = feed.classify_actions(actions).where(F.col("reason").isNotNull()).drop("act", "tgts")
+    return [keep(state, f"{root}/checkpoint", interval),
+            run(rejected.writeStream.format("parquet").option("path", f"{root}/quarantine"), spark, f"{root}/rejecting", interval)]
+
+
+def timelines(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's timeline so far: follower, author, ts, content."""
+    state = kept(spark, f"{root}/checkpoint", KEYS, ("value", "string"), ("seq", "long"))
+    part = lambda name: state.where(F.col("part") == name)
+    parts = {"posts": part("post").select(F.col("uid").alias("author"), "ts", F.col("value").alias("content"), "seq"),
+             "decisions": part("edge").select(F.col("uid").alias("follower"), "author", F.col("value").alias("action"), "seq"),
+             "wipes": part("wipe").select(F.col("uid").alias("follower"), "seq")}
+    return (feed.timelines(feed_state.live_edges(parts), feed_state.keyed_posts(parts))
             .select("follower", "author", "ts", "content"))
-
-
-def maintain_timelines(spark: SparkSession, actions: DataFrame, root: str, every: int = COMPACT_EVERY) -> DataFrame:
-    """Run over the streaming action log until its input is consumed; write and return the
-    timeline table. ``root`` holds the checkpoint, state, quarantine and the table."""
-    state, quarantine = f"{root}/state", f"{root}/quarantine"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, state, quarantine, every)
-
-    run_available(actions.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
-    last = last_committed(spark, f"{root}/checkpoint")
-    result = timelines_from_state(spark, state, last)
-    result.write.mode("overwrite").parquet(f"{root}/timelines")
-    return spark.read.parquet(f"{root}/timelines")

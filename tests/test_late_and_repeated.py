@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cellfeed.operators.graph import connected_components
 from cellfeed.sources import json_lines
-from cellfeed.sources.tables import FEED_ACTIONS, TOPIC_RECORDS
-from cellfeed.streaming import feed_stream, message_streams
+from cellfeed.sources.tables import TOPIC_RECORDS
+from cellfeed.streaming import message_streams
 from cellfeed.streaming.runner import run_every
 
 
@@ -31,22 +31,11 @@ def test_records_weeks_behind_are_kept_and_repeats_drop(spark):
     row = lambda offset, days, part: (bytes([0, 0, 0, 7]), b"x", "t", part, offset, now - dt.timedelta(days=days))
     src = _files(spark, TOPIC_RECORDS, [[row(1, 0, 0), row(1, 0, 0)], [row(1, 30, 1), row(1, 0, 0)]])
     stream = lambda: message_streams.topic_stream(spark, f"{src}/*", "parquet", files_per_batch=1)
-    records = message_streams.consume(spark, stream(), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert sorted((r["partition"], r["offset"]) for r in records.collect()) == [(0, 1), (1, 1)]
-    counts = message_streams.running_key_counts(spark, stream(), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert [(r["key"], r["count"]) for r in counts.collect()] == [(7, 2)]
-
-
-def test_restart_after_a_compaction_that_was_not_committed(spark):
-    call = lambda seq, action, uid, targets, content: (seq, action, uid, targets, content, seq, dt.datetime(2026, 1, 1), "web")
-    src = _files(spark, FEED_ACTIONS, [[call(1, "follow", "1", ["2"], None)], [call(2, "publish", "2", None, "hi")]])
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = lambda: spark.readStream.schema(FEED_ACTIONS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    first = sorted(map(tuple, feed_stream.maintain_timelines(spark, stream(), root, every=1).collect()))
-    for name in ("1", ".1.crc"):
-        os.remove(f"{root}/checkpoint/commits/{name}")
-    again = sorted(map(tuple, feed_stream.maintain_timelines(spark, stream(), root, every=1).collect()))
-    assert first and again == first
+    message_streams.consume(stream(), root)
+    assert sorted((r["partition"], r["offset"]) for r in message_streams.consumed(spark, root).collect()) == [(0, 1), (1, 1)]
+    message_streams.count_keys(stream(), f"{root}/keys")
+    assert [(r["key"], r["count"]) for r in message_streams.key_counts(spark, f"{root}/keys").collect()] == [(7, 2)]
 
 
 def test_interval_stream_stops_and_resumes(spark):
