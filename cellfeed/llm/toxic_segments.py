@@ -83,28 +83,26 @@ class TokenScores(dict):
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (first, end, score), in order of position.
 
-    Linear in the number of scores: runs of costs between gains are summed first, and every
-    candidate is joined or closed once.
+    Each candidate remembers the nearest one before it with a smaller total in front, so a search
+    steps over all between them at once and the scan is linear in the number of scores.
     """
     gains = np.flatnonzero(scores > 0)
     if not len(gains):
         return []
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, end, total before it, total at its end
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, total before it, total at its end, nearest lower one
     for at in gains.tolist():
         first, end, left, right = at, at + 1, total[at], total[at + 1]
         while True:
             j = len(found) - 1
-            passed = []
             while j >= 0 and found[j][2] >= left:
-                passed.append(j)
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= right:
                 break
             first, left = found[j][0], found[j][2]
             del found[j:]
-        found.append((first, end, left, right))
-    return [(a, b, float(r - l)) for a, b, l, r in found]
+        found.append((first, end, left, right, j))
+    return [(a, b, float(r - l)) for a, b, l, r, _ in found]
 
 
 def surprise(segments: list[tuple[int, int, float]], tokens: int, curve: tuple[float, float]) -> np.ndarray:
