@@ -21,16 +21,31 @@ from cellfeed.llm.common import number_rows, stored
 
 #: Histogram rows of one pass, over all nodes of a level.
 HISTOGRAM_ROWS = 16_384
+#: Groups that one cut may set aside before it takes the nearest edge of a group.
+MOST_ASIDE = 3
 
 
 class Cut:
-    """The search for one node's cut: documents below ``key`` in (value, group, row) order go left."""
+    """The search for one node's cut: documents below ``key`` in (value, group, row) order go left.
 
-    def __init__(self, node: int, shards: int, dimension: int, low: int, high: int, target: float, slack: float) -> None:
-        self.node, self.shards, self.dimension, self.target, self.slack = node, shards, dimension, target, slack
-        self.prefix: list[int] = []
-        self.low, self.high, self.below = low, high, 0.0
+    A group that lies on the cut and weighs up to ``whole`` is set aside for one side as a whole, and the
+    search starts again for the rest."""
+
+    def __init__(self, node: int, shards: int, dimension: int, low: int, high: int, target: float, slack: float, whole: float) -> None:
+        self.node, self.shards, self.dimension, self.target, self.slack, self.whole = node, shards, dimension, target, slack, whole
+        self.bounds, self.aside = (low, high), {}
         self.key: tuple[int, int, int] | None = None
+        self.restart()
+
+    def restart(self) -> None:
+        self.prefix: list[int] = []
+        (self.low, self.high), self.below = self.bounds, 0.0
+
+    def set_aside(self, group: int, weight: float) -> None:
+        """Send ``group`` left while its weight fits there, else right."""
+        self.aside[group] = weight <= self.target
+        self.target -= weight if self.aside[group] else 0
+        self.restart()
 
     def bin_width(self, bins: int) -> int:
         return -(-(self.high - self.low + 1) // bins)
@@ -39,11 +54,17 @@ class Cut:
         """Take the histogram of the present range: cut at an edge of the bin with the target if
         that is near enough, else look into the bin."""
         width, before = self.bin_width(bins), self.below
+        if not weights:
+            self.key = (self.low, -(1 << 62), -(1 << 62))
         for at in sorted(weights):
             after = before + weights[at]
             if after >= self.target or at == max(weights):
                 start, end = self.low + at * width, self.low + (at + 1) * width
-                if weights[at] <= self.slack or (width == 1 and len(self.prefix) == 2):
+                group = width == 1 and len(self.prefix) == 1 and weights[at] <= self.whole
+                off = min(self.target - before, after - self.target)
+                if group and off > self.slack and len(self.aside) < MOST_ASIDE:
+                    self.set_aside(start, weights[at])
+                elif group or weights[at] <= self.slack or (width == 1 and len(self.prefix) == 2):
                     edge = start if self.target - before < after - self.target else end
                     self.key = tuple([*self.prefix, edge] + [-(1 << 62)] * (2 - len(self.prefix)))
                 elif width == 1:
@@ -61,8 +82,8 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], weight: Column, gr
 
     ``dimensions`` are integers that describe a document and ``weight`` is what a shard should hold
     equal amounts of; give the number of ``shards`` or the ``target_weight`` of each. ``group`` and
-    ``row`` are integers below 2**32 that break ties: documents of one group with equal dimensions
-    stay together unless the group weighs more than ``slack`` of a shard. Null dimensions count as
+    ``row`` are integers below 2**32 that break ties: documents of one group, which have equal dimensions,
+    share a shard unless they weigh more than a shard should. Null dimensions count as
     0. An input column ``shard`` is replaced, and ``_``-prefixed ones are reserved.
     """
     names = list(dimensions)
@@ -83,17 +104,17 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], weight: Column, gr
         for r in inside.groupBy("shard").agg(F.sum("_weight").alias("w"), *bounds).collect():
             n = open_nodes[r["shard"]]
             k = max(range(len(names)), key=lambda d: (r[2 * d + 3] - r[2 * d + 2]) / widths[d])
-            cuts.append(Cut(r["shard"], n, k, r[2 * k + 2], r[2 * k + 3], r["w"] * (n // 2) / n, slack * total / count))
+            cuts.append(Cut(r["shard"], n, k, r[2 * k + 2], r[2 * k + 3], r["w"] * (n // 2) / n, slack * total / count, total / count))
         if not cuts:
             break
         _search(inside, cuts)
         table = _table(placed, "_node, _dimension, _k1, _k2, _k3, _left",
                        [(c.node, c.dimension, *c.key, c.shards // 2) for c in cuts])
         value = F.get("_values", F.col("_dimension").cast("int"))
-        left = F.struct(value, "_group", "_row") < F.struct("_k1", "_k2", "_k3")
-        placed = (placed.join(F.broadcast(table), F.col("shard") == F.col("_node"), "left")
+        left = F.coalesce("_whole", F.struct(value, "_group", "_row") < F.struct("_k1", "_k2", "_k3"))
+        placed = (_with_aside(placed, cuts).join(F.broadcast(table), F.col("shard") == F.col("_node"), "left")
                   .withColumn("shard", F.when(F.col("_node").isNull() | left, F.col("shard")).otherwise((F.col("shard") + F.col("_left")).cast("int")))
-                  .drop("_node", "_dimension", "_k1", "_k2", "_k3", "_left"))
+                  .drop("_node", "_dimension", "_k1", "_k2", "_k3", "_left", "_whole"))
         open_nodes = {child: n for c in cuts for child, n in ((c.node, c.shards // 2), (c.node + c.shards // 2, c.shards - c.shards // 2))}
     return stored(placed.drop("_values", "_weight", "_group", "_row"), "shards")
 
@@ -104,6 +125,16 @@ def _table(df: DataFrame, columns: str, rows: list[tuple]) -> DataFrame:
     return df.sparkSession.sql(f"SELECT * FROM VALUES {values} AS t({columns})")
 
 
+def _with_aside(rows: DataFrame, cuts: list[Cut]) -> DataFrame:
+    """``rows`` with ``_whole``: whether a group that was set aside goes left, null for all others."""
+    aside = [(c.node, group, left) for c in cuts for group, left in c.aside.items()]
+    if not aside:
+        return rows.withColumn("_whole", F.lit(None).cast("boolean"))
+    table = _table(rows, "_at, _named, _goes", aside)
+    return (rows.join(F.broadcast(table), (F.col("shard") == F.col("_at")) & (F.col("_group") == F.col("_named")), "left")
+            .withColumn("_whole", F.col("_goes") == 1).drop("_at", "_named", "_goes"))
+
+
 def _search(inside: DataFrame, cuts: list[Cut]) -> None:
     """Narrow all ``cuts`` until each has its key."""
     while todo := [c for c in cuts if c.key is None]:
@@ -111,7 +142,7 @@ def _search(inside: DataFrame, cuts: list[Cut]) -> None:
         at = _table(inside, "_node, _dimension, _depth, _p1, _p2, _low, _high, _width",
                     [(c.node, c.dimension, len(c.prefix), *(c.prefix + [0, 0])[:2], c.low, c.high, c.bin_width(bins)) for c in todo])
         value = F.get("_values", F.col("_dimension").cast("int"))
-        joined = inside.join(F.broadcast(at), F.col("shard") == F.col("_node"))
+        joined = _with_aside(inside, todo).where("_whole is null").join(F.broadcast(at), F.col("shard") == F.col("_node"))
         key = F.when(F.col("_depth") == 0, value).when(F.col("_depth") == 1, F.col("_group")).otherwise(F.col("_row"))
         on_path = (((F.col("_depth") < 1) | (value == F.col("_p1"))) & ((F.col("_depth") < 2) | (F.col("_group") == F.col("_p2")))
                    & key.between(F.col("_low"), F.col("_high")))
@@ -129,7 +160,7 @@ def shard_documents(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
 
     The metadata is the size, the bytes per character and the characters per word, which tell long
     from short documents and scripts and styles apart. Texts that are equal agree in all of them, so
-    they share a shard unless they weigh more than a fiftieth of it. Null texts have size 16; rows may
+    they share a shard unless they weigh more than it should. Null texts have size 16; rows may
     repeat; other columns are left out.
     """
     text = F.col(text_column)

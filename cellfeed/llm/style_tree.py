@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import urlsplit
@@ -27,9 +28,12 @@ from pyspark.sql import types as T
 
 from cellfeed.llm.common import append_columns, stored
 
-#: Comments, elements whose content is not text, tags, and text between them. What is left open ends with the page.
-PARTS = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|iframe|object|svg)\b.*?(?:</\1\s*>|\Z)
-|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S | re.I | re.X)
+#: The name of a tag, and the rest of it with quoted values, which may hold ``>``.
+TAG = re.compile(r"</?([a-z][^\s/<>]*)", re.I)
+REST = re.compile(r"""[^"'>]*+(?:(?:"[^"]*+"|'[^']*+')[^"'>]*+)*+>""")
+#: Elements whose content is not text of the page: left open, the first kind ends with the page, and the second has text after all.
+UNREAD = frozenset("script style noscript template title textarea select iframe object svg".split())
+CONTROLS = frozenset({"button", "label"})
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form
@@ -51,7 +55,7 @@ WHOLE_PAGE, WRAPPERS = frozenset({"html", "body"}), frozenset({"form", "fieldset
 class Block:
     """A block of text: its place in the style tree and whether it is main text by name (``None``: not said)."""
 
-    place: str
+    place: int
     text: str
     main: bool | None
 
@@ -59,12 +63,13 @@ class Block:
 @dataclass
 class Element:
     """An open element: its place in the style tree, the element around it, and whether it, or a
-    header around no article, is furniture by name. ``depth`` counts furniture from the root to it;
+    header around no article, is furniture by name. ``inside`` says that an article or ``main`` is around it. ``depth`` counts furniture from the root to it;
     ``set_apart`` says that some of it is an element such as ``nav``, which is no wrapper."""
 
     tag: str
-    place: str
+    place: int
     around: Element | None
+    inside: bool = False
     furniture: bool = False
     header: bool = False
     depth: int = 0
@@ -119,9 +124,51 @@ def settle(elements: list[Element], texts: list[tuple[Element, str]]) -> None:
                 e.main = True
 
 
+def page_parts(page: str) -> Iterator[tuple[str, str, str]]:
+    """The texts of a page as ``("", "", text)`` and its tags as ``(name, attributes, "")``, a closing one
+    with ``/`` before its name. Every character is looked at a few times at most, whatever is left open."""
+    at, quoted, unclosed = 0, True, set()
+    while at < len(page):
+        start = page.find("<", at)
+        if start != at:
+            yield "", "", page[at:start] if start >= 0 else page[at:]
+            if start < 0:
+                return
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        named = TAG.match(page, start)
+        if not named and page[start + 1:start + 2] not in ("!", "?", "/"):
+            yield "", "", "<"
+            at = start + 1
+            continue
+        after = named.end() if named else start + 1
+        rest = REST.match(page, after) if quoted else None
+        # A quote that never ends: from here on, tags end at the next ``>``.
+        quoted = bool(rest)
+        end = rest.end() if rest else page.find(">", after) + 1
+        if not end:
+            return
+        at = end
+        if not named:
+            continue
+        tag, closing = named[1].lower(), page[start + 1] == "/"
+        if not closing and (tag in UNREAD or tag in CONTROLS):
+            close = None if tag in unclosed else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if close:
+                at = close.end()
+            elif tag in UNREAD:
+                return
+            else:
+                unclosed.add(tag)
+            continue
+        yield ("/" if closing else "") + tag, page[after:end - 1], ""
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in order, without those that are furniture by name."""
-    open_tags = [Element("", "", None)]
+    open_tags, counts = [Element("", 0, None)], Counter()
     elements, found = [*open_tags], []
     words: list[str] = []
 
@@ -132,39 +179,40 @@ def page_blocks(page: str) -> list[Block]:
                 found.append((open_tags[-1], text))
             words.clear()
 
-    for part in PARTS.finditer(page):
-        _, closing, tag, attributes, text = part.groups()
-        if text is not None:
+    def close(k: int) -> None:
+        counts.subtract(e.tag for e in open_tags[k:])
+        del open_tags[k:]
+
+    for name, attributes, text in page_parts(page):
+        if not name:
             words.append(text)
             continue
-        if tag is None:
-            continue
-        tag = tag.lower()
+        closing, tag = name[0] == "/", name.lstrip("/")
         if tag not in BLOCKS:
             if tag == "br":
                 words.append(" ")
             continue
         end_block()
         if closing:
-            for k in range(len(open_tags) - 1, 0, -1):
-                if open_tags[k].tag == tag:
-                    del open_tags[k:]
-                    break
+            if counts[tag]:
+                close(next(k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k].tag == tag))
             continue
         if tag in ENDS_ITSELF and open_tags[-1].tag == tag:
-            open_tags.pop()
-        if tag == "body" and any(t.tag == "head" for t in open_tags):
-            del open_tags[[t.tag for t in open_tags].index("head"):]
+            close(len(open_tags) - 1)
+        if tag == "body" and counts["head"]:
+            close([e.tag for e in open_tags].index("head"))
         if tag in VOID:
             continue
         around = open_tags[-1]
         names = " ".join(x for m in NAMES.findall(attributes) for x in m).lower()
         said = set(re.findall("[a-z]+", names))
-        furniture = tag not in WHOLE_PAGE and (tag in FURNITURE or bool(said & FURNITURE_WORDS))
-        header = tag not in WHOLE_PAGE and (tag in HEADER or bool(said & HEADER))
-        place = f"{around.place}/{tag}" + (f".{'.'.join(sorted(said))}" if said else "")
-        open_tags.append(Element(tag, place, around, furniture, header, around.depth + furniture,
-                                 around.set_apart or tag in FURNITURE - WRAPPERS))
+        # Beside the article a word of a name is enough (``site-footer``); inside it only the whole name counts.
+        purposes = set(names.split()) if around.inside else said
+        furniture = tag not in WHOLE_PAGE and (tag in FURNITURE or bool(purposes & FURNITURE_WORDS))
+        header = tag not in WHOLE_PAGE and (tag in HEADER or bool(purposes & HEADER))
+        open_tags.append(Element(tag, digest(f"{around.place}/{tag}.{'.'.join(sorted(said))}"), around, around.inside or tag in ("article", "main"), furniture,
+                                 header, around.depth + furniture, around.set_apart or tag in FURNITURE - WRAPPERS))
+        counts[tag] += 1
         elements.append(open_tags[-1])
     end_block()
     settle(elements, found)
@@ -190,11 +238,11 @@ def low_importance(pages: DataFrame, url_column: str, html_column: str, least: f
         for batch in batches:
             rows = []
             for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                places: dict[str, list[str]] = {}
+                places: dict[int, list[str]] = {}
                 for block in page_blocks(page or ""):
                     if block.main is None:
                         places.setdefault(block.place, []).append(block.text)
-                rows += [(host_of(url), digest(place), len(texts), digest("\n".join(texts))) for place, texts in places.items()]
+                rows += [(host_of(url), place, len(texts), digest("\n".join(texts))) for place, texts in places.items()]
             host, place, layout, text = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(place, pa.int64()), pa.array(layout, pa.int64()), pa.array(text, pa.int64())],
                                              names=["host", "place", "layout", "text"])
@@ -214,7 +262,7 @@ def low_importance(pages: DataFrame, url_column: str, html_column: str, least: f
 
 def main_text(page: str, low_places: set[int]) -> str:
     """The blocks of the page's article, and the others that are not of low importance, in lines."""
-    return "\n".join(b.text for b in page_blocks(page) if b.main or digest(b.place) not in low_places)
+    return "\n".join(b.text for b in page_blocks(page) if b.main or b.place not in low_places)
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", least: float = 0.3) -> DataFrame:
