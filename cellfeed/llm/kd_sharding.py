@@ -115,8 +115,10 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], weight: Column, gr
         placed = (_with_aside(placed, cuts).join(F.broadcast(table), F.col("shard") == F.col("_node"), "left")
                   .withColumn("shard", F.when(F.col("_node").isNull() | left, F.col("shard")).otherwise((F.col("shard") + F.col("_left")).cast("int")))
                   .drop("_node", "_dimension", "_k1", "_k2", "_k3", "_left", "_whole"))
+        # Written out, so that plans stay small however deep the tree is.
+        placed = stored(placed, "shard-level")
         open_nodes = {child: n for c in cuts for child, n in ((c.node, c.shards // 2), (c.node + c.shards // 2, c.shards - c.shards // 2))}
-    return stored(placed.drop("_values", "_weight", "_group", "_row"), "shards")
+    return placed.drop("_values", "_weight", "_group", "_row")
 
 
 def _table(df: DataFrame, columns: str, rows: list[tuple]) -> DataFrame:
