@@ -17,6 +17,7 @@ from cellfeed.operators import cells
 from cellfeed.operators.ranking import global_rank
 from cellfeed.plans.io import job, write_parquet
 from cellfeed.session import new_work_dir
+from cellfeed.sources.cell_tables import LOOKUP_OPTIONS, drop_tables, table_contents
 from cellfeed.sources.tables import read_table
 from cellfeed.sources.versions import create_table, read_table_at, replace_table
 
@@ -55,6 +56,7 @@ def write_store_tables(spark: SparkSession, store: DataFrame, families: DataFram
                            .sortWithinPartitions("tbl", "family", "row_key", "qualifier", F.col("ts").desc()),
                            f"{out_dir}/_staged", partition_by=["tbl"])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out_dir}/{database}'")
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in LOOKUP_OPTIONS.items())
     # The declarations are catalog metadata: one short list per table.
     declared: dict[str, list[tuple[str, int]]] = {}
     for row in families.select("tbl", "family", "max_versions").distinct().collect():
@@ -66,7 +68,7 @@ def write_store_tables(spark: SparkSession, store: DataFrame, families: DataFram
                           + [f"'max_versions.{f}' = '{n}'" for f, n in sorted(fams)])
         view = f"_cells_{tbl}"
         staged.where(F.col("tbl") == F.lit(tbl)).drop("tbl").createOrReplaceTempView(view)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{tbl} USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{tbl} USING parquet OPTIONS ({options}) "
                   f"PARTITIONED BY (family) TBLPROPERTIES ({props}) "
                   f"AS SELECT row_key, qualifier, ts, value, family FROM {view}")
         spark.catalog.dropTempView(view)
@@ -76,14 +78,29 @@ def write_store_tables(spark: SparkSession, store: DataFrame, families: DataFram
 @job
 def cell_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every store table from the logs and write it; rejected puts are quarantined."""
+    return load_tables(spark, data_dir, "cell_table_load")[0]
+
+
+def load_tables(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """All cells, and the new database that holds them as tables; both are made for the job ``name``."""
     puts, deletes, families = _logs(spark, data_dir)
-    out = new_work_dir(spark, "cell_table_load")
+    out = new_work_dir(spark, name)
     accepted, rejected = cells.split_puts(puts, families)
     write_parquet(rejected.dropDuplicates(["seq"])
                   .withColumn("reason", F.lit("undeclared_family")), f"{out}/rejected_puts")
     store = cells.retain_versions(cells.apply_deletes(cells.latest_versions(accepted), deletes), families)
     database = "cells_" + out.rsplit("-", 1)[-1]
-    return write_store_tables(spark, store, families, out, database)
+    return write_store_tables(spark, store, families, out, database), database
+
+
+@job
+def cell_table_drop(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("goods", "Profile", "archive", "goods")) -> DataFrame:
+    """Build the store tables, drop those with exactly these ``names`` and list the families of the others with their
+    contents. Names without a table are written to a table of their own."""
+    _, database = load_tables(spark, data_dir, "cell_table_drop")
+    missing = drop_tables(spark, database, list(names))
+    spark.createDataFrame([(name,) for name in missing], "name string").write.parquet(new_work_dir(spark, "cell_table_drop") + "/names_without_table")
+    return table_contents(spark, database)
 
 
 @job

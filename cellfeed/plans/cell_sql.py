@@ -33,6 +33,13 @@ _CELLS = "SELECT tbl, row_key, family, qualifier, ts, value FROM store"
 # Every retained cell.
 CELL_TABLE_LOAD_SQL = STORE + _CELLS
 
+# Families of the tables that are left after dropping goods, and what they hold.
+CELL_TABLE_DROP_SQL = STORE + """
+SELECT f.tbl, f.family, f.max_versions, count(DISTINCT s.row_key) AS rows, count(s.row_key) AS cells
+FROM table_families f LEFT JOIN store s ON s.tbl = f.tbl AND s.family = f.family
+WHERE f.tbl <> 'goods' GROUP BY ALL
+"""
+
 # Newest version of every column.
 CELL_SCAN_SQL = STORE + _CELLS + " WHERE version = 1"
 
