@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellfeed.operators import feed, graph, link_prediction
+from cellfeed.operators import feed, graph, link_prediction, text
 from cellfeed.plans import feed_jobs, graph_jobs, text_jobs
 from cellfeed.functions.text import words
 from cellfeed.sources.tables import read_table
@@ -123,3 +123,8 @@ def test_two_hop_excludes_self_and_existing(spark):
     got = [(r.user, r.candidate, r.score) for r in graph_jobs.graph.two_hop_suggestions(edges).collect()
            if r.user == "u"]
     assert got == [("u", "c", 2)]
+
+
+def test_every_frequent_word_is_found(spark):
+    lines = spark.createDataFrame([(" ".join(f"w{k}" for k in range(30)),)] * 50 + [("rare",)], "value string")
+    assert {r.word: r.est_count for r in text.heavy_words(lines).collect()} == {f"w{k}": 50 for k in range(30)}
