@@ -213,6 +213,17 @@ def test_jdbc_range_filters_outside_bounds(spark):
     assert got.rdd.getNumPartitions() == 2
 
 
+def test_clustered_ids_are_read_in_even_slices(spark):
+    url, props = "jdbc:derby:memory:clustered;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    ids = [-5, *range(1_000_000, 1_000_600), *range(2_000_000_000, 2_000_000_400), 2_100_000_000]
+    spark.createDataFrame([(i,) for i in ids], "ID long").write.jdbc(url, "CLUSTERED", mode="overwrite", properties=props)
+    for read in (jdbc.read_sliced(spark, url, "CLUSTERED", "ID", 7, props), jdbc.read_id_range(spark, url, "CLUSTERED", "ID", -5, 2_100_000_000, 7, props)):
+        sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert sorted(r.ID for r in read.collect()) == ids
+        assert len(sizes) == 7 and max(sizes) <= 1.5 * len(ids) / 7
+    assert jdbc.read_id_range(spark, url, "CLUSTERED", "ID", 5, 4, 3, props).count() == 0
+
+
 def test_words_by_count_ranks_ties_by_word(spark):
     lines = spark.createDataFrame([("b a c",), ("a b",), ("d",)], "value string")
     ranked = text.words_by_count(text.word_count(lines)).orderBy("rank").collect()
