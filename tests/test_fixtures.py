@@ -31,9 +31,9 @@ def _cells(df):
     return sorted((r.row_key, r.family, r.qualifier, r.ts, r.value) for r in df.collect())
 
 
-STATIONS = [(1, "station", "10001", "info", "pm", 1, "70"), (3, "station", "10001", "info", "noise", 2, "50"),
-            (5, "station", "10002", "info", "pm", 3, "32.5"), (7, "station", "10002", "info", "noise", 4, "53"),
-            (9, "station", "10003", "info", "pm", 5, "45"), (11, "station", "10003", "info", "noise", 6, "43")]
+STATIONS = [(1, "station", "10001", "info", "pm", 1, "18"), (3, "station", "10001", "info", "noise", 2, "61"),
+            (5, "station", "10002", "info", "pm", 3, "27.5"), (7, "station", "10002", "info", "noise", 4, "39"),
+            (9, "station", "10003", "info", "pm", 5, "12"), (11, "station", "10003", "info", "noise", 6, "66")]
 
 
 def test_stations_scan_delete_and_lookup(spark):
@@ -45,7 +45,7 @@ def test_stations_scan_delete_and_lookup(spark):
     got = _cells(deleted)
     assert len(got) == 4 and all(r[0] != "10001" for r in got)
     row = {r[2]: r[4] for r in got if r[0] == "10002"}
-    assert row == {"noise": "53", "pm": "32.5"}
+    assert row == {"noise": "39", "pm": "27.5"}
 
 
 VERSIONS = [(1, "t", "r", "info", "c", 10, "a"), (3, "t", "r", "info", "c", 30, "b"),
