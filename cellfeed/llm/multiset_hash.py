@@ -111,7 +111,7 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     the start of the next document, or by all it has. Documents follow each other by id, equal ids
     by text, null ids first; after the last comes the first. Returns the id column, ``n_chars``,
     ``edited_text``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``. A
-    null text is empty; other columns are left out.
+    null text is empty; other columns are left out. Ids are numbers.
 
     Blocks of neighbouring ids are ordered apart from each other. The rows that begin a block also
     close the block before it, as guests, so that its last row finds its next.
