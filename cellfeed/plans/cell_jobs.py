@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cellfeed.functions.quantiles import median_distinct
 from cellfeed.operators import cells
+from cellfeed.operators.episodes import episodes_above
 from cellfeed.operators.ranking import global_rank
 from cellfeed.plans.io import job, write_parquet
 from cellfeed.session import new_work_dir
@@ -315,16 +316,32 @@ def cell_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("b").cast("long").alias("bytes"))
 
 
+def plain_number(col: F.Column) -> F.Column:
+    """Text as a double when, without surrounding spaces, it is digits with an optional minus sign and point; null otherwise."""
+    text = F.trim(col)
+    return F.when(text.rlike(r"^-?[0-9]+([.][0-9]+)?\z"), text.cast("double"))
+
+
 @job
 def station_readings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, measure and UTC day of all readings ever put: numbers, other values, and the
     lowest, highest and mean number. The last put of one (station, measure, time) is its reading."""
     puts = read_table(spark, data_dir, "cell_puts").where("tbl = 'station' AND family = 'info'")
     readings = puts.groupBy("row_key", "qualifier", "ts").agg(F.max_by("value", "seq").alias("value"))
-    text = F.trim("value")
-    number = F.when(text.rlike(r"^-?[0-9]+([.][0-9]+)?\z"), text.cast("double"))
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86_400_000).cast("int"))
-    return (readings.select("row_key", "qualifier", day.alias("day"), number.alias("number"))
+    return (readings.select("row_key", "qualifier", day.alias("day"), plain_number(F.col("value")).alias("number"))
             .groupBy("row_key", "qualifier", "day")
             .agg(F.count("number").alias("readings"), F.count_if(F.col("number").isNull()).alias("rejected"),
                  F.min("number").alias("low"), F.max("number").alias("high"), F.avg("number").alias("mean")))
+
+
+@job
+def station_alert_episodes(spark: SparkSession, data_dir: str, limit: float = 50.0) -> DataFrame:
+    """Every stretch of successive ``pm`` readings of a station above ``limit``, over all readings ever put.
+
+    The last put of one (station, time) is its reading; values that are no numbers are passed over.
+    """
+    puts = read_table(spark, data_dir, "cell_puts").where("tbl = 'station' AND family = 'info' AND qualifier = 'pm'")
+    readings = (puts.groupBy("row_key", "ts").agg(F.max_by("value", "seq").alias("value"))
+                .withColumn("value", plain_number(F.col("value"))).where(F.col("value").isNotNull()))
+    return episodes_above(readings, limit)

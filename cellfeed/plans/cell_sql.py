@@ -177,3 +177,14 @@ SELECT tbl, row_key, family, qualifier, ts, o.value AS old_value, n.value AS new
 FROM ({_EARLIER} {_CELLS}) o FULL JOIN ({STORE} {_CELLS}) n USING (tbl, row_key, family, qualifier, ts)
 WHERE o.value IS DISTINCT FROM n.value
 """
+
+# Runs of successive numeric pm readings above 50.
+STATION_ALERT_EPISODES_SQL = r"""
+WITH r AS (SELECT row_key, ts, trim(arg_max(value, seq), ' ') AS v FROM cell_puts
+           WHERE tbl = 'station' AND family = 'info' AND qualifier = 'pm' GROUP BY row_key, ts),
+n AS (SELECT row_key, ts, CAST(v AS DOUBLE) AS v FROM r WHERE regexp_full_match(v, '-?[0-9]+([.][0-9]+)?')),
+g AS (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY ts)
+                - row_number() OVER (PARTITION BY row_key, v > 50 ORDER BY ts) AS run FROM n)
+SELECT row_key, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(v) AS peak, avg(v) AS mean
+FROM g WHERE v > 50 GROUP BY row_key, run
+"""
