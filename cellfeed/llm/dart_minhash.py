@@ -6,9 +6,10 @@ Each dart has a rank and a coordinate of the signature, and every coordinate kee
 dart. Texts share the dart of a coordinate with a probability equal to their weighted Jaccard
 similarity, and the work is linear in the number of elements, not times the signature's length.
 
-Signatures are cut into bands. Texts that agree in a band are compared with two centre texts of that
+Signatures are cut into bands. Texts that agree in a band are first compared with two centre texts of that
 bucket, so a bucket of n texts gives fewer than 2n candidates; the similarity of each candidate is
-then computed from the texts, and the links that hold are joined to classes.
+then computed from the texts, and the links that hold are joined to classes. Where a bucket still holds
+several classes, all its texts of different classes are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from cellfeed.operators.components import star_links
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
+#: Texts of one block of a bucket, of which a task compares two at a time, and elements that it counts at once.
+BLOCK_TEXTS, COUNTED_ELEMENTS = 256, 4096
 #: Cumulative Poisson distribution with mean 1: darts in one unit of area.
 POISSON = np.cumsum(np.exp(-1) / np.cumprod(np.concatenate([[1.0], np.arange(1, 16)])))
 
@@ -108,9 +111,59 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return both / max(len(a) + len(b) - both, 1)
 
 
+def common_elements(units: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the texts share, as a square table."""
+    owner = np.repeat(np.arange(len(units)), [len(u) for u in units])
+    _, place, count = np.unique(np.concatenate(units), return_inverse=True, return_counts=True)
+    # Elements of a single text are in no intersection.
+    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[place]
+    order = np.argsort(column, kind="stable")
+    order = order[np.searchsorted(column[order], 0):]
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(units), len(units)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COUNTED_ELEMENTS):
+        part = slice(*np.searchsorted(column, [start, start + COUNTED_ELEMENTS]))
+        has = np.zeros((len(units), COUNTED_ELEMENTS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has @ has.T
+    return common.astype(np.float64)
+
+
+def links_between_classes(shared: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links of at least ``least`` similarity between texts that share a bucket but that ``links`` leave in different classes: one for
+    each two classes that a task finds to be linked.
+
+    A large bucket is dealt out in blocks and each two blocks are compared on their own, so no task holds a whole bucket.
+    """
+    classes = star_links(links, "text_key", "centre").withColumnRenamed("node", "text_key")
+    members = stored(shared.select("band", "text_key").join(classes, "text_key", "left")
+                     .select("band", "text_key", F.coalesce("root", "text_key").alias("root")), "bucket-classes")
+    mixed = (members.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+             .where("first != last").select("band", "blocks"))
+    dealt = (members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .where("blocks = 1 OR block != other")
+             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_key", "root"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        units = [elements(text, hashes) for text in byte_texts(table, "text")]
+        sizes = np.array([len(u) for u in units])
+        common = common_elements(units)
+        roots = np.unique(table.column("root").to_numpy(), return_inverse=True)[1]
+        similarity = common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
+        a, b = np.nonzero((similarity >= least) & (roots[:, None] < roots[None, :]))
+        one = np.unique(roots[a] * len(units) + roots[b], return_index=True)[1]
+        keys = table.column("text_key")
+        return pa.table({"text_key": keys.take(pa.array(a[one])), "centre": keys.take(pa.array(b[one])), "similarity": similarity[a[one], b[one]]})
+
+    return dealt.join(texts, "text_key").groupBy("band", "low", "high").applyInArrow(compare, "text_key string, centre string, similarity double")
+
+
 def similar_links(docs: DataFrame, signed: DataFrame, text_column: str, least: float) -> DataFrame:
-    """Links between the keys of different texts of at least ``least`` similarity: each text of a
-    bucket with the bucket's two centres, as far as their similarity holds.
+    """Links between the keys of different texts of at least ``least`` similarity. They join all such texts that share a
+    bucket: each text of a bucket with the bucket's two centres, as far as their similarity holds, and then what
+    :func:`links_between_classes` adds.
 
     One centre is the text that meets the most others over all its buckets. The copies of a text can
     be less alike than each is to that text, so only links to it join them. The other centre is
@@ -148,7 +201,8 @@ def similar_links(docs: DataFrame, signed: DataFrame, text_column: str, least: f
         return compare
 
     found = append_columns(both, make, [T.StructField("similarity", T.DoubleType())])
-    return found.where(F.col("similarity") >= least).select("text_key", "centre", "similarity")
+    links = stored(found.where(F.col("similarity") >= least).select("text_key", "centre", "similarity"), "centre-links")
+    return links.unionByName(links_between_classes(shared, links, texts, least))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.8) -> DataFrame:
@@ -157,8 +211,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal texts are always of one class, also those without words. A null text is of no class: its
     ``class_id`` is its own id, its size 1, and it is kept. Rows may repeat ids; columns besides the
-    id are left out. A pair at exactly the least similarity shares a bucket with a probability of 0.999, but is
-    linked there only through a centre of the bucket that is like both, so a few pairs near the limit are missed.
+    id are left out. A pair at exactly the least similarity shares a bucket with a probability of 0.999, and
+    all pairs that share one are linked or compared.
     """
     def make():
         hashes = WordHashes()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -250,3 +251,14 @@ def test_importance_decides_beside_an_article(spark):
 def test_ids_as_text_split_the_same_everywhere(spark):
     from cellfeed.llm.common import id_bucket
     assert [r[0] for r in spark.range(20).select(id_bucket("id", 7)).collect()] == [zlib.crc32(str(i).encode()) % 7 for i in range(20)]
+
+
+def test_texts_unlike_the_centres_of_their_bucket_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(dart_minhash, "BLOCK_TEXTS", 6)
+    # Made-up texts: ten pairs that are alike, all in one bucket, and no text like one of another pair.
+    texts = [" ".join(f"w{pair}x{i}" for i in range(60)) + end for pair in range(10) for end in ("", " end")]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    signed = docs.select(F.md5("text").alias("text_key"), F.array(F.lit(7).cast("long")).alias("bands"))
+    keys = {hashlib.md5(t.encode()).hexdigest(): t.split()[0] for t in texts}
+    found = {frozenset((r.text_key, r.centre)) for r in dart_minhash.similar_links(docs, signed, "text", 0.8).collect()}
+    assert len(found) == 10 and all(len({keys[k] for k in link}) == 1 for link in found)
