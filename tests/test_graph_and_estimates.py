@@ -3,6 +3,9 @@ stated error bounds."""
 
 from __future__ import annotations
 
+import math
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -128,3 +131,17 @@ def test_two_hop_excludes_self_and_existing(spark):
 def test_every_frequent_word_is_found(spark):
     lines = spark.createDataFrame([(" ".join(f"w{k}" for k in range(30)),)] * 50 + [("rare",)], "value string")
     assert {r.word: r.est_count for r in text.heavy_words(lines).collect()} == {f"w{k}": 50 for k in range(30)}
+
+
+def test_candidate_pairs_are_shuffled_by_pair_only(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("b", "a"), ("c", "d"), ("a", "e"), ("e", "c")], "follower string, author string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = link_prediction.candidate_features(edges, edges.where("author = 'c'"))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        found = {(r.user, r.candidate): (r.common, round(math.expm1(r.log_fans)), round(math.expm1(r.log_recent_fans))) for r in pairs.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not re.search(r"hashpartitioning\((user|candidate)#\d+, \d+\)", plan)
+    assert found == {("a", "c"): (2, 2, 2), ("b", "d"): (1, 1, 0), ("b", "e"): (1, 1, 0), ("e", "d"): (1, 1, 0)}
