@@ -26,7 +26,8 @@ from cellfeed.llm.fm_index import WORD
 from cellfeed.operators.components import star_links
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 24, 6
+#: Short bands: a pair at a similarity of 0.8 misses all of them once in 170 million times.
+BANDS, ROWS = 36, 4
 #: Texts of one block of a bucket, of which a task compares two at a time, and elements that it counts at once.
 BLOCK_TEXTS, COUNTED_ELEMENTS = 256, 4096
 #: Cumulative Poisson distribution with mean 1: darts in one unit of area.
@@ -211,8 +212,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal texts are always of one class, also those without words. A null text is of no class: its
     ``class_id`` is its own id, its size 1, and it is kept. Rows may repeat ids; columns besides the
-    id are left out. A pair at exactly the least similarity shares a bucket with a probability of 0.999, and
-    all pairs that share one are linked or compared.
+    id are left out. All pairs that share a bucket are linked or compared. A pair at a similarity of 0.8 shares none
+    with a probability of 6e-9, and one above it with a lower one.
     """
     def make():
         hashes = WordHashes()

@@ -131,6 +131,14 @@ def test_near_duplicates_match_brute_force(spark, odd_docs):
     assert dart_minhash.one_of_each_class(odd_docs).count() == 6
 
 
+def test_pairs_at_the_least_similarity_are_linked(spark):
+    """Each made-up pair shares eight of ten shingles, and its signatures agree in few places that follow each other."""
+    pairs = [353, 1632, 2995, 3940, 4068, 7451, 8556, 9313, 10457, 11403]
+    texts = [(i, " ".join([f"p{i}w{k}" for k in range(12)] + [last])) for i in pairs for last in (f"p{i}w12", "end")]
+    found = dart_minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(found) == 20 and {r["class_size"] for r in found} == {2}
+
+
 def test_copies_unlike_each_other_join_through_their_original(spark):
     """Copies at 0.86 of one text are at 0.74 of each other, so that text alone links them."""
     rng = random.Random(5)
