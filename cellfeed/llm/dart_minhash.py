@@ -130,6 +130,25 @@ def common_elements(units: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.float64)
 
 
+def blocks_to_compare(members: DataFrame) -> DataFrame:
+    """The texts of every two blocks in which texts of different classes meet: band, low, high, text_key, root.
+
+    ``members`` has the texts of each bucket (``band``, ``text_key``, ``root``). A bucket's largest class has blocks of its own, which meet
+    those of the other texts only: the copies of a large class are not compared with each other. Buckets of the same texts count once.
+    """
+    classes = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
+    mixed = (classes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.bit_xor("texts").alias("texts"))
+             .where("n > largest.n").dropDuplicates(["n", "texts"])
+             .select("band", F.col("largest.root").alias("widest"), F.ceil(F.col("largest.n") / BLOCK_TEXTS).alias("own"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_TEXTS).alias("rest")))
+    inside, place = F.col("root") == F.col("widest"), F.xxhash64("text_key")
+    return (members.join(mixed, "band")
+            .withColumn("block", F.when(inside, F.pmod(place, "own")).otherwise(F.col("own") + F.pmod(place, "rest")))
+            .withColumn("other", F.explode(F.sequence(F.when(inside, F.col("own")).otherwise(F.lit(0)), F.col("own") + F.col("rest") - 1)))
+            .where("block != other")
+            .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_key", "root"))
+
+
 def links_between_classes(shared: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links of at least ``least`` similarity between texts that share a bucket but that ``links`` leave in different classes: one for
     each two classes that a task finds to be linked.
@@ -139,12 +158,6 @@ def links_between_classes(shared: DataFrame, links: DataFrame, texts: DataFrame,
     classes = star_links(links, "text_key", "centre").withColumnRenamed("node", "text_key")
     members = stored(shared.select("band", "text_key").join(classes, "text_key", "left")
                      .select("band", "text_key", F.coalesce("root", "text_key").alias("root")), "bucket-classes")
-    mixed = (members.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
-             .where("first != last").select("band", "blocks"))
-    dealt = (members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .where("blocks = 1 OR block != other")
-             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_key", "root"))
 
     def compare(table: pa.Table) -> pa.Table:
         hashes = WordHashes()
@@ -158,7 +171,7 @@ def links_between_classes(shared: DataFrame, links: DataFrame, texts: DataFrame,
         keys = table.column("text_key")
         return pa.table({"text_key": keys.take(pa.array(a[one])), "centre": keys.take(pa.array(b[one])), "similarity": similarity[a[one], b[one]]})
 
-    return dealt.join(texts, "text_key").groupBy("band", "low", "high").applyInArrow(compare, "text_key string, centre string, similarity double")
+    return blocks_to_compare(members).join(texts, "text_key").groupBy("band", "low", "high").applyInArrow(compare, "text_key string, centre string, similarity double")
 
 
 def similar_links(docs: DataFrame, signed: DataFrame, text_column: str, least: float) -> DataFrame:

@@ -270,3 +270,16 @@ def test_texts_unlike_the_centres_of_their_bucket_are_linked(spark, monkeypatch)
     keys = {hashlib.md5(t.encode()).hexdigest(): t.split()[0] for t in texts}
     found = {frozenset((r.text_key, r.centre)) for r in dart_minhash.similar_links(docs, signed, "text", 0.8).collect()}
     assert len(found) == 10 and all(len({keys[k] for k in link}) == 1 for link in found)
+
+
+def test_a_large_class_meets_other_texts_but_not_itself(spark, monkeypatch):
+    monkeypatch.setattr(dart_minhash, "BLOCK_TEXTS", 10)
+    # Made-up keys: one class of 600 texts and 25 texts of their own, all in two buckets.
+    roots = {f"k{i}": "k0" if i < 600 else f"k{i}" for i in range(625)}
+    members = spark.createDataFrame([(band, key, root) for band in (1, 2) for key, root in roots.items()], "band long, text_key string, root string")
+    cells = {}
+    for r in dart_minhash.blocks_to_compare(members).collect():
+        cells.setdefault((r.band, r.low, r.high), set()).add(r.text_key)
+    met = {(a, b) for keys in cells.values() for a in keys if roots[a] == a != "k0" for b in keys}
+    assert met >= {(f"k{i}", key) for i in range(600, 625) for key in roots}
+    assert len({band for band, _, _ in cells}) == 1 and sum(map(len, cells.values())) < 4000 and max(map(len, cells.values())) < 50
