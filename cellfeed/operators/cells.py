@@ -29,15 +29,14 @@ CELL_COLUMNS = ["tbl", "row_key", "family", "qualifier", "ts", "value"]
 
 
 def _declared(families: DataFrame) -> DataFrame:
-    return families.select("tbl", "family", "max_versions").dropDuplicates(["tbl", "family"])
+    """The declared families, sent to every task: they are few, so a shuffle by family would gather all cells in a few tasks."""
+    return F.broadcast(families.select("tbl", "family", "max_versions").dropDuplicates(["tbl", "family"]))
 
 
 def split_puts(puts: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) puts by whether (tbl, family) is declared, case-sensitively."""
     fams = _declared(families).select("tbl", "family")
-    accepted = lookup_join(puts, fams, ["tbl", "family"], "left_semi")
-    rejected = lookup_join(puts, fams, ["tbl", "family"], "left_anti")
-    return accepted, rejected
+    return puts.join(fams, ["tbl", "family"], "left_semi"), puts.join(fams, ["tbl", "family"], "left_anti")
 
 
 def latest_versions(puts: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def retain_versions(versions: DataFrame, families: DataFrame, default_limit: int
     if default_limit is not None:
         cap = max(cap, default_limit)
     how = "inner" if default_limit is None else "left"
-    limited = lookup_join(versions, _declared(families), ["tbl", "family"], how)
+    limited = versions.join(_declared(families), ["tbl", "family"], how)
     if default_limit is not None:
         limited = limited.withColumn("max_versions", F.coalesce("max_versions", F.lit(default_limit)))
     return (limited.withColumn("version", version_rank())

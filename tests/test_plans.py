@@ -3,6 +3,8 @@ before the shuffle, and no plan evaluates Python per row or pairs every row with
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,16 @@ def test_written_store_tables_prune_by_family(spark, small):
     plan = _plan(table.where(F.col("family") == "meta").select("row_key", "value"))
     assert "PartitionFilters: [isnotnull(family" in plan and "(family#" in plan
     assert "ReadSchema: struct<row_key:string,value:string>" in plan
+
+
+def test_cells_are_not_shuffled_by_family(spark, small_splits):
+    """All cells have one of few families, so a join that deals them out by family leaves them in few tasks."""
+    families = spark.createDataFrame([("0", "f", 2), ("1", "f", 2)], "tbl string, family string, max_versions int")
+    number = F.col("id")
+    puts = spark.range(0, 20000, 1, 4).select(
+        number.alias("seq"), (number % 2).cast("string").alias("tbl"), (number % 5000).cast("string").alias("row_key"),
+        F.when(number % 10 == 0, F.lit("other")).otherwise(F.lit("f")).alias("family"), F.lit("q").alias("qualifier"), number.alias("ts"), F.lit("v").alias("value"))
+    deletes = spark.createDataFrame([], "tbl string, row_key string, family string, qualifier string, kind string, seq long")
+    store = cells.build_store(puts, deletes, families)
+    assert store.count() == 2 * 4500 and cells.split_puts(puts, families)[1].count() == 2000
+    assert not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[tbl#\d+, family#\d+\]", _plan(store))
