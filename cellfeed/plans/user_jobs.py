@@ -76,10 +76,15 @@ def data_of_users(profile: DataFrame, posts: DataFrame, edges: DataFrame, users:
 
 
 def write_export(export: DataFrame, out: str) -> DataFrame:
-    """Write the rows of each user to a folder of their own, ``owner=<user>``, ready to be handed out."""
+    """Write the rows of each user to a folder of their own, ``owner=<user>`` under ``out``, ready to be handed out, and return all rows.
+
+    The rows are also stored as one table, ``<out>-rows``: reading them back from the folders would list and open one or more files a user.
+    """
+    rows = write_parquet(export, f"{out}-rows")
     # Rebalancing gathers a user's rows in few files, and splits the rows of a user who has very many.
-    write_parquet(export.withColumn("owner", F.col("user")).hint("rebalance", "owner"), out, partition_by=["owner"])
-    return export.sparkSession.read.schema(export.schema).parquet(out).select(*export.columns)
+    (rows.withColumn("owner", F.col("user")).hint("rebalance", "owner")
+     .write.mode("overwrite").partitionBy("owner").parquet(out))
+    return rows
 
 
 def _store_user_tables(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
