@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfeed.operators.components import star_links
-from cellfeed.operators.skew import salted_join
-from cellfeed.session import work_root
+from cellfeed.operators.skew import sized_join
+from cellfeed.session import keep, work_root
 
 
 
@@ -26,13 +26,15 @@ def _cut(df: DataFrame) -> DataFrame:
 def two_hop_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     """Per user u, the k accounts c most followed by the accounts u follows, excluding u and
     accounts u already follows: user, rank, candidate, score (= distinct middle accounts)."""
-    e = edges.select("follower", "author").distinct()
+    e = keep(edges.select("follower", "author").distinct())
     first = e.select(F.col("follower").alias("user"), F.col("author").alias("mid"))
     second = e.select(F.col("follower").alias("mid"), F.col("author").alias("candidate"))
-    paths = salted_join(first, second, "mid", ["user"]).where(F.col("candidate") != F.col("user"))
-    scored = (paths.groupBy("user", "candidate").agg(F.count(F.lit(1)).alias("score"))
-              .join(e.select(F.col("follower").alias("user"), F.col("author").alias("candidate")),
-                    ["user", "candidate"], "left_anti"))
+    paths, tasks = sized_join(first, second, "mid", ["user"])
+    # The followed accounts are counted along with the paths, as pairs with an edge, instead of being joined to all pairs.
+    pairs = (paths.where(F.col("candidate") != F.col("user")).select("user", "candidate", F.lit(False).alias("edge"))
+             .unionByName(e.select(F.col("follower").alias("user"), F.col("author").alias("candidate"), F.lit(True).alias("edge"))))
+    scored = (pairs.repartition(tasks, "user", "candidate").groupBy("user", "candidate")
+              .agg(F.count(F.lit(1)).alias("score"), F.bool_or("edge").alias("edge")).where(~F.col("edge")))
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("candidate"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
             .select("user", F.col("rank").cast("int"), "candidate", "score"))

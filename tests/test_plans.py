@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellfeed.operators import cells, feed, skew
 from cellfeed.plans import cell_jobs, feed_jobs, message_jobs, text_jobs
 from cellfeed.sources.tables import read_table
+from tests.conftest import rows
 
 
 def _plan(df) -> str:
@@ -140,3 +141,14 @@ def test_cells_are_not_shuffled_by_family(spark, small_splits):
     store = cells.build_store(puts, deletes, families)
     assert store.count() == 2 * 4500 and cells.split_puts(puts, families)[1].count() == 2000
     assert not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[tbl#\d+, family#\d+\]", _plan(store))
+
+
+def test_sized_join_bounds_the_joined_rows_of_a_task(spark):
+    fans = spark.createDataFrame([(f"u{i}", "hub" if i % 2 else f"m{i % 7}") for i in range(2000)] + [("alone", None)], "user string, mid string")
+    follows = spark.createDataFrame([("hub", f"c{i}") for i in range(40)] + [(f"m{i}", "c") for i in range(7)] + [(None, "c")],
+                                    "mid string, candidate string")
+    joined, tasks = skew.sized_join(fans, follows, "mid", ["user"], rows_per_task=1000)
+    assert tasks == 41
+    assert rows(joined.select("user", "mid", "candidate")) == rows(fans.join(follows, "mid").select("user", "mid", "candidate"))
+    # The hub alone makes 40,000 rows, which any join by key leaves in one task.
+    assert max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000
