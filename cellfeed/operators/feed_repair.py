@@ -51,7 +51,8 @@ def repair_tables(spark: SparkSession, path: str) -> DataFrame:
     stored = {name: spark.read.parquet(f"{path}/{name}/v={numbered_dirs(spark, f'{path}/{name}', 'v=')[-1]}")
               for name in ("posts", "followees", "fans", "inbox")}
     out = new_work_dir(spark, "feed_repair")
-    inbox = feed.timelines(stored["followees"], stored["posts"]).select("follower", "author", "ts", "post_key")
+    # Sorted tables take a small part of their size in memory on disk, by which Spark would choose to broadcast them.
+    inbox = feed.timelines(stored["followees"].hint("merge"), stored["posts"]).select("follower", "author", "ts", "post_key")
     inbox.write.parquet(f"{out}/inbox")
     inbox = spark.read.parquet(f"{out}/inbox")
     disagreements(stored["followees"], stored["fans"], inbox, stored["inbox"]).write.parquet(f"{out}/changes")
